@@ -86,3 +86,37 @@ def gateway_lookup(spark: SparkSession, root: str, gateway: str | None = None) -
 def gateway_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Per gateway and 30 s window: uplinks heard, devices and best signal."""
     return metrics.gateway_traffic(_raw(spark, root))
+
+
+# Reference SQL (DuckDB dialect, tables as views): frame sizes by brute-force self-join.
+TIME_FRAME_SIZES_SQL = """
+WITH e AS (SELECT ingest_id, received_at, devEUI FROM uplinks
+           QUALIFY row_number() OVER (PARTITION BY ingest_id ORDER BY ingest_id) = 1),
+     w AS (SELECT unnest([3000, 10000, 30000]) AS window_ms)
+SELECT a.ingest_id, CAST(w.window_ms AS BIGINT) AS window_ms, count(*) AS frame_size
+FROM e a CROSS JOIN w
+JOIN e b ON b.devEUI IS NOT DISTINCT FROM a.devEUI
+        AND b.received_at BETWEEN a.received_at - w.window_ms AND a.received_at
+GROUP BY a.ingest_id, w.window_ms
+"""
+
+# Reference SQL: last-N frames through per-key row numbers.
+COUNT_FRAME_SIZES_SQL = """
+WITH e AS (SELECT ingest_id, received_at, devEUI FROM uplinks
+           QUALIFY row_number() OVER (PARTITION BY ingest_id ORDER BY ingest_id) = 1),
+     r AS (SELECT *, row_number() OVER (PARTITION BY devEUI ORDER BY received_at, ingest_id) AS rn FROM e),
+     n AS (SELECT unnest([1, 5]) AS event_count)
+SELECT a.ingest_id, CAST(n.event_count AS INTEGER) AS event_count,
+       CAST(least(n.event_count, a.rn) AS BIGINT) AS frame_size, b.ingest_id AS oldest_id
+FROM r a CROSS JOIN n
+JOIN r b ON b.devEUI IS NOT DISTINCT FROM a.devEUI AND b.rn = greatest(a.rn - n.event_count + 1, 1)
+"""
+
+# Reference SQL: receptions per gateway and 30 s window.
+GATEWAY_TRAFFIC_SQL = """
+WITH rx AS (SELECT ingest_id, devEUI, received_at, unnest(rxInfo) AS g FROM uplinks)
+SELECT g.gatewayID AS gatewayID,
+       make_timestamp(CAST((floor(received_at / 30000) * 30000 + 30000) * 1000 AS BIGINT)) AS window_end,
+       count(DISTINCT ingest_id) AS uplinks, count(DISTINCT devEUI) AS devices, max(g.rssi) AS best_rssi
+FROM rx WHERE g.gatewayID IS NOT NULL GROUP BY 1, 2
+"""

@@ -66,3 +66,16 @@ def change_dashboard_series(spark: SparkSession, root: str, start=None, stop=Non
     return latest.groupBy("measurement", "time", "tag_text").agg(
         F.max(F.when(F.col("field") == "hashtag", F.col("string_value"))).alias("hashtag"),
         F.max(F.when(F.col("field") == "count", F.col("long_value"))).alias("count"))
+
+
+# Reference SQL (DuckDB): the winning row per point identity.
+LATEST_POINTS_SQL = """
+WITH p AS (SELECT *, coalesce(time, written_at) AS t,
+                  coalesce(array_to_string(list_transform(tags, lambda x: x.name || '=' || x.value), ','), '') AS tag_text
+           FROM metric_points)
+SELECT measurement, t AS time, tag_text, field, string_value, long_value, double_value, bool_value, batch_id
+FROM p
+QUALIFY row_number() OVER (PARTITION BY measurement, t, tag_text, field
+    ORDER BY batch_id DESC, written_at DESC, string_value DESC NULLS LAST, long_value DESC NULLS LAST,
+             double_value DESC NULLS LAST, bool_value DESC NULLS LAST) = 1
+"""

@@ -201,3 +201,12 @@ def trim_history(spark: SparkSession, root: str, cut_ms: int | None = None) -> D
     kept = frame_ops.retained_history(events.select("ingest_id", "received_at", "devEUI"), cut_ms,
                                       w or 0, k or 0)
     return kept.groupBy("devEUI").agg(F.count(F.lit(1)).alias("retained"), F.min("received_at").alias("oldest_ms"))
+
+
+# Reference SQL (DuckDB): routing of distinct rule versions (last row in force per version).
+ROUTE_RULES_BY_KIND_SQL = """
+SELECT rule_id, version,
+       arg_max(CASE kind WHEN 'condition' THEN 'condition' WHEN 'unreachable' THEN 'unreachable'
+               ELSE 'ignored' END, valid_from) AS route
+FROM rule_versions GROUP BY rule_id, version
+"""
