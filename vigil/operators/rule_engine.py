@@ -37,12 +37,29 @@ PARTITION = "PARTITION BY __pop, __label, __part"
 
 
 class Population:
-    """Rules that share key expressions and device scope, hence frame members."""
+    """Rules whose frames hold the same events: same key expressions and, unless the key
+    contains the device expression (then a frame never mixes devices), the same scope."""
 
-    def __init__(self, index: int, rows: list[RuleRow]):
+    def __init__(self, index: int, rows: list[RuleRow], mixed: bool = False):
         self.index = index
         self.rows = rows
         self.sample = rows[0]
+        # A mixed population gathers single-event rules of any key and scope: the frame is the
+        # event itself, so each rule's key label is computed when the rule is evaluated.
+        self.mixed = mixed
+
+    def label_sql(self) -> str:
+        return "''" if self.mixed else self.sample.label_sql()
+
+    @property
+    def wants_sql(self) -> str:
+        """An event belongs to the population when some rule of it wants the event."""
+        tests = sorted({r.wants_sql() for r in self.rows})
+        return "(" + " OR ".join(tests) + ")"
+
+    def bucket(self, bucket_ms: int) -> int:
+        """Time bucket for splitting keys: copies into later buckets stay under a quarter."""
+        return max(bucket_ms, 4 * self.max_window)
 
     @property
     def needs_key_order(self) -> bool:
@@ -60,22 +77,41 @@ class Population:
 def populations(rows: list[RuleRow]) -> list[Population]:
     groups: "OrderedDict[tuple, list[RuleRow]]" = OrderedDict()
     for r in sorted(rows, key=lambda r: (r.rule_id, r.version, r.from_ms, r.row_key)):
-        key = (tuple(r.key_exprs), r.device_expr if r.scope is not None else None, r.scope)
+        device_keyed = r.device_expr is not None and r.device_expr in r.key_exprs and r.device_ok
+        if device_keyed or r.scope is None:
+            key = (tuple(r.key_exprs), tuple(r.bool_keys), None, None)
+        else:
+            key = (tuple(r.key_exprs), tuple(r.bool_keys), r.device_expr, r.scope)
         groups.setdefault(key, []).append(r)
-    return [Population(i, g) for i, g in enumerate(groups.values())]
+    framed = [g for g in groups.values() if not all(r.frame == ("rows", 1) for r in g)]
+    single = [r for g in groups.values() if all(r.frame == ("rows", 1) for r in g) for r in g]
+    out = [Population(i, g) for i, g in enumerate(framed)]
+    if single:
+        out.append(Population(len(out), single, mixed=True))
+    return out
+
 
+# Time frames at least this wide are only walked for the populations that use them.
+GATED_FRAME_MS = 60_000
 
-def frame_sql(frame: tuple[str, int]) -> str:
-    """The OVER clause of a trailing frame that ends at the current event."""
+
+def frame_sql(frame: tuple[str, int], gate: str | None = None) -> str:
+    """The OVER clause of a trailing frame that ends at the current event.
+
+    With a gate column, rows of populations that do not use this frame sit in partitions of
+    their own (one row each), so a wide frame is only walked where a rule needs it (Spark
+    re-aggregates a sliding frame's buffer per row).  No shuffle is added: hash partitioning
+    on (population, label, part) already clusters the finer key; only a sort is added.
+    """
+    part = PARTITION + (f", {gate}" if gate else "")
     kind, size = frame
     if kind == "range":
-        return f"OVER ({PARTITION} ORDER BY {T} RANGE BETWEEN {size} PRECEDING AND CURRENT ROW)"
-    return f"OVER ({PARTITION} ORDER BY {T}, {ID} ROWS BETWEEN {size - 1} PRECEDING AND CURRENT ROW)"
+        return f"OVER ({part} ORDER BY {T} RANGE BETWEEN {size} PRECEDING AND CURRENT ROW)"
+    return f"OVER ({part} ORDER BY {T}, {ID} ROWS BETWEEN {size - 1} PRECEDING AND CURRENT ROW)"
 
 
 def fan_out_populations(events: DataFrame, pops: list[Population], bucket_ms: int) -> DataFrame:
     """One row per (event, population wanting it, part); copies of events are kept here."""
-    home_bucket = f"CAST(floor({T} / {bucket_ms}) AS BIGINT)"
     entries = []
     for p in pops:
         s = p.sample
@@ -84,12 +120,13 @@ def fan_out_populations(events: DataFrame, pops: list[Population], bucket_ms: in
         elif p.needs_key_order:
             parts, home = "array(0L)", "0L"
         else:
-            last = f"CAST(floor(({T} + {p.max_window}) / {bucket_ms}) AS BIGINT)"
+            size = p.bucket(bucket_ms)
+            home_bucket = f"CAST(floor({T} / {size}) AS BIGINT)"
+            last = f"CAST(floor(({T} + {p.max_window}) / {size}) AS BIGINT)"
             parts, home = f"sequence({home_bucket}, {last})", home_bucket
-        entries.append(f"CASE WHEN {s.wants_sql()} THEN named_struct('pop', {p.index}, "
-                       f"'label', {s.label_sql()}, 'parts', {parts}, 'home', {home}) END")
-    wanted = "filter(array(" + ", ".join(entries) + "), x -> x IS NOT NULL)"
-    fanned = events.selectExpr("*", f"explode({wanted}) AS __fan")
+        entries.append(f"CASE WHEN {p.wants_sql} THEN named_struct('pop', {p.index}, "
+                       f"'label', {p.label_sql()}, 'parts', {parts}, 'home', {home}) END")
+    fanned = events.selectExpr("*", f"explode(array({', '.join(entries)})) AS __fan").where("__fan IS NOT NULL")
     return fanned.selectExpr("*", "explode(__fan.parts) AS __part").selectExpr(
         "* EXCEPT (__fan)", "__fan.pop AS __pop", "__fan.label AS __label", "__part = __fan.home AS __home")
 
@@ -122,10 +159,25 @@ def evaluate_condition_rules(events: DataFrame, book: RuleBook,
         sizes.setdefault(r.frame, f"__size{len(sizes)}")
         for name in r.measure_names:
             slots.setdefault((r.measures[name], r.frame), f"__slot{len(slots)}")
+    users: dict = {}
+    for p in pops:
+        for r in p.rows:
+            users.setdefault(r.frame, set()).add(p.index)
+    gates = {}
+    for fr, idx in sorted(users.items()):
+        if fr[0] == "range" and fr[1] >= GATED_FRAME_MS and len(idx) < len(pops):
+            gates[fr] = (f"__gate{len(gates)}",
+                         f"CASE WHEN __pop IN ({', '.join(map(str, sorted(idx)))}) THEN 0L ELSE {ID} END")
+    if gates:
+        fanned = fanned.selectExpr("*", *[f"{sql} AS {name}" for name, sql in gates.values()])
+
+    def over(fr):
+        return frame_sql(fr, gates[fr][0] if fr in gates else None)
+
     windowed = fanned.selectExpr(
         "*",
-        *[f"count(1) {frame_sql(fr)} AS {c}" for fr, c in sizes.items()],
-        *[f"{frame_aggregates(text, frame_sql(fr))} AS {c}" for (text, fr), c in slots.items()],
+        *[f"count(1) {over(fr)} AS {c}" for fr, c in sizes.items()],
+        *[f"{frame_aggregates(text, over(fr))} AS {c}" for (text, fr), c in slots.items()],
     ).where("__home")
 
     branches = []
@@ -135,14 +187,16 @@ def evaluate_condition_rules(events: DataFrame, book: RuleBook,
             bindings = [(n, slots[(r.measures[n], r.frame)]) for n in r.measure_names]
             cond = bind_names(r.condition, bindings)
             detail = render_template_sql(r.detail, bindings) if with_detail else "CAST(NULL AS STRING)"
+            label = r.label_sql() if p.mixed else "__label"
             result = (f"named_struct('rule_id', {sql_string(r.rule_id)}, 'version', CAST({r.version} AS BIGINT), "
-                      f"'key_def', {sql_string(r.key_def)}, 'cond', {cond}, "
+                      f"'key_def', {sql_string(r.key_def)}, 'label', {label}, 'cond', {cond}, "
                       f"'frame_size', {sizes[r.frame]}, 'detail', CASE WHEN {cond} THEN {detail} END)")
-            results.append(f"CASE WHEN {r.in_force_sql(T)} THEN {result} END")
-        branches.append(f"WHEN {p.index} THEN filter(array({', '.join(results)}), x -> x IS NOT NULL)")
+            applies = f"{r.in_force_sql(T)} AND {r.wants_sql() if p.mixed else r.in_scope_sql()}"
+            results.append(f"CASE WHEN {applies} THEN {result} END")
+        branches.append(f"WHEN {p.index} THEN array({', '.join(results)})")
     chooser = "CASE __pop " + " ".join(branches) + " END"
-    out = windowed.selectExpr(ID, T, "__label AS label", f"explode({chooser}) AS r")
-    return out.selectExpr("r.rule_id", "r.version", ID, T, "label", "r.key_def", "r.cond",
+    out = windowed.selectExpr(ID, T, f"explode({chooser}) AS r").where("r IS NOT NULL")
+    return out.selectExpr("r.rule_id", "r.version", ID, T, "r.label", "r.key_def", "r.cond",
                           "r.frame_size", "r.detail")
 
 
@@ -172,8 +226,7 @@ def inactivity_candidates(events: DataFrame, book: RuleBook) -> DataFrame:
             f"'rule_id', {sql_string(r.rule_id)}, 'version', CAST({r.version} AS BIGINT), "
             f"'key', {r.label_sql()}, 'timeout_ms', CAST({r.timeout_ms} AS BIGINT), "
             f"'detail', {render_template_sql(r.detail, [])}) END")
-    wanted = "filter(array(" + ", ".join(entries) + "), x -> x IS NOT NULL)"
-    return (events.selectExpr(ID, T, f"explode({wanted}) AS e")
+    return (events.selectExpr(ID, T, f"explode(array({', '.join(entries)})) AS e").where("e IS NOT NULL")
             .selectExpr(ID, T, "e.*")
             .dropDuplicates(["rule_id", ID]))
 
