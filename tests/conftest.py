@@ -13,8 +13,8 @@ def spark():
     s = build_session("vigil-tests", master="local[4]",
                       extra_conf={"spark.sql.shuffle.partitions": "8",
                                   "spark.default.parallelism": "4"})
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="vigil-test-ckpt-"))
+    if not s.sparkContext.getCheckpointDir() and not s.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vigil-test-ckpt-"))
     s.sparkContext.setLogLevel("OFF")
     yield s
 

@@ -37,19 +37,22 @@ def build_session(app_name: str = "vigil", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster in spark.checkpoint.dir.
-
-    When the setting is unset (a local run or a test) a fresh folder is made under the
-    system temporary directory and recorded in the session, so later calls agree.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="vigil-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    """The shared checkpoint folder: the one already set on the context, else the folder the
+    cluster names in spark.checkpoint.dir.  Only when neither exists (a local run or a test)
+    is a fresh local folder made for it."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="vigil-ckpt-"))
+    return sc.getCheckpointDir()
+
+
+def use_checkpoint_dir(spark: SparkSession, path: str) -> str:
+    """Point lineage checkpoints at `path` (a shared folder) for this application."""
+    spark.sparkContext.setCheckpointDir(path)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
