@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 from vigil.operators import metrics, rule_engine
 from vigil.operators.rule_engine import fan_out_populations, populations
 from vigil.operators.rules import RuleBook
-from vigil.operators.sequence import with_running_max_before
+from vigil.operators.sequence import with_next_time, with_prev_value, with_running_max_before
 from vigil.sources import decode
 
 LATENESS_MS = 300_000
@@ -255,3 +255,180 @@ def drain_rule_alerts(spark: SparkSession, schema, sink, paths: AlertPaths) -> N
     if last is None:
         return
     sink(spark.createDataFrame([], schema), int(last) + 1, final=True)
+
+
+# -- shared pieces for event-time jobs with hand-held state --------------------------------------
+
+def split_late(batch: DataFrame, clock: int | None, t: str = "received_at", order: str = "ingested_at",
+               tiebreak: str = "ingest_id") -> tuple[DataFrame, DataFrame, int | None]:
+    """Split a micro-batch into late rows and the rest; return the new event-time clock.
+
+    A row is late when its event time is more than the allowance behind the greatest event
+    time of all rows that landed before it (earlier batches through `clock`, this batch by
+    landing order).
+    """
+    staged = batch.withColumn("__lm", F.unix_micros(order))
+    seen = with_running_max_before(staged, "__lm", tiebreak, t, "__before", 3_600_000_000)
+    prior = F.lit(clock).cast("long") if clock is not None else F.lit(None).cast("long")
+    seen = seen.withColumn("__wm", F.greatest(F.col("__before"), prior) - F.lit(LATENESS_MS)).persist()
+    late = seen.where(F.col(t) < F.col("__wm"))
+    fresh = seen.where(F.col("__wm").isNull() | (F.col(t) >= F.col("__wm"))).drop("__lm", "__before", "__wm")
+    batch_max = seen.agg(F.max(t)).first()[0]
+    new_clock = max([c for c in (clock, batch_max) if c is not None], default=None)
+    return late, fresh, new_clock
+
+
+def read_state(spark: SparkSession, path: str, before: int, schema: str) -> tuple[DataFrame, int | None]:
+    """Rows and clock of the last committed state before batch `before` (empty at the start)."""
+    empty = spark.createDataFrame([], schema)
+    try:
+        table = spark.read.parquet(path)
+    except Exception:
+        return empty, None
+    last = table.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return empty, None
+    st = table.where(F.col("batch_id") == last)
+    clock = st.agg(F.max("__clock")).first()[0]
+    return st.where(~F.col("__marker")).select(*empty.columns), clock
+
+
+def write_state(rows: DataFrame, path: str, batch_id: int, clock: int | None) -> None:
+    """Write the state rows for this batch; an empty state still records the clock."""
+    rows = rows.withColumn("__clock", F.lit(clock).cast("long")).withColumn("__marker", F.lit(False))
+    marker = rows.sparkSession.createDataFrame([(clock, True)], "__clock BIGINT, __marker BOOLEAN")
+    write_batch(rows.unionByName(marker, allowMissingColumns=True), path, batch_id)
+
+
+def last_batch(spark: SparkSession, path: str) -> int | None:
+    try:
+        return spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+    except Exception:
+        return None
+
+
+# -- inactivity --------------------------------------------------------------------------------
+
+INACTIVE_STATE = ("rule_id STRING, version BIGINT, key STRING, ingest_id BIGINT, received_at BIGINT, "
+                  "timeout_ms BIGINT, detail STRING")
+
+
+def stream_inactivity_alerts(uplinks: DataFrame, rules: DataFrame, alerts_path: str, late_path: str,
+                             state_path: str, checkpoint: str, trigger: dict | None = None):
+    """Inactivity alerts on the uplink stream, each emitted once the event-time clock passes it.
+
+    An event's silence is decided once the watermark (clock minus the allowance) passes
+    event time + timeout: no later event that is not late can then fall inside the silence.
+    Undecided events are carried in the state; decided ones are dropped.
+    """
+    spark = uplinks.sparkSession
+    deduped = uplinks.withWatermark("ingested_at", "10 minutes").dropDuplicatesWithinWatermark(["ingest_id"])
+    book = RuleBook.load(rules, uplinks.limit(0))
+
+    def sink(batch: DataFrame, batch_id: int, final: bool = False) -> None:
+        held, clock = read_state(spark, state_path, batch_id, INACTIVE_STATE)
+        late, fresh, new_clock = split_late(batch, clock)
+        write_batch(late.select("ingest_id", "received_at"), late_path, batch_id)
+        cand = rule_engine.inactivity_candidates(fresh, book) if book.valid("unreachable") else held.limit(0)
+        rows = held.unionByName(cand.select(*held.columns)).persist()
+        wm = (new_clock - LATENESS_MS) if new_clock is not None else None
+        nexted = with_next_time(rows, ["rule_id", "key"], "received_at", "ingest_id", "__next")
+        gap_end = F.coalesce(F.col("__next"), F.lit(wm))
+        decided = F.lit(final) | (F.col("received_at") + F.col("timeout_ms") < F.lit(wm))
+        fired = nexted.where(decided & ((gap_end - F.col("received_at")) > F.col("timeout_ms")))
+        write_batch(fired.select("rule_id", "version", "key", "ingest_id",
+                                 (F.col("received_at") + F.col("timeout_ms")).alias("alert_ms"), "detail"),
+                    alerts_path, batch_id)
+        write_state(nexted.where(~decided).select(*held.columns), state_path, batch_id, new_clock)
+        rows.unpersist()
+
+    q = run(deduped.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), trigger)
+    return q, sink
+
+
+# -- template alarms ------------------------------------------------------------------------------
+
+ALARM_STATE = ("kind STRING, device_id STRING, alert_name STRING, ingest_id BIGINT, received_at BIGINT, "
+               "result BOOLEAN, expression STRING, current_value STRING, emails STRING, phones STRING")
+
+
+def stream_alarm_transitions(uplinks: DataFrame, templates: DataFrame, transitions_path: str, late_path: str,
+                             state_path: str, checkpoint: str, trigger: dict | None = None):
+    """Raise/clear alarms on the uplink stream with one open flag per device and alert.
+
+    Results wait until the watermark passes them, then are applied in event-time order to the
+    stored flag; the state holds the flags (kind 'flag') and the waiting results (kind 'held').
+    """
+    from vigil.operators import templates as tpl
+    spark = uplinks.sparkSession
+    deduped = uplinks.withWatermark("ingested_at", "10 minutes").dropDuplicatesWithinWatermark(["ingest_id"])
+
+    def sink(batch: DataFrame, batch_id: int, final: bool = False) -> None:
+        state, clock = read_state(spark, state_path, batch_id, ALARM_STATE)
+        late, fresh, new_clock = split_late(batch, clock)
+        write_batch(late.select("ingest_id", "received_at"), late_path, batch_id)
+        res = tpl.attribute_conditions(fresh, templates).select(
+            F.lit("held").alias("kind"), "device_id", "alert_name", "ingest_id", "received_at", "result",
+            "expression", "current_value", "emails", "phones")
+        rows = state.unionByName(res).persist()
+        wm = (new_clock - LATENESS_MS) if new_clock is not None else None
+        ready = F.col("kind").eqNullSafe("flag") | F.lit(final) | (F.col("received_at") < F.lit(wm))
+        due = rows.where(ready)
+        prev = with_prev_value(due, ["device_id", "alert_name"], "received_at", "ingest_id", "result", "__prev")
+        changed = prev.where((F.col("kind") == "held")
+                             & (F.col("result") != F.coalesce(F.col("__prev"), F.lit(False))))
+        write_batch(changed.select("device_id", F.col("alert_name").alias("alarm_name"), "ingest_id",
+                                   F.col("received_at").alias("alert_ms"), F.col("result").alias("is_created"),
+                                   "expression", "current_value", "emails", "phones"), transitions_path, batch_id)
+        last = due.groupBy("device_id", "alert_name").agg(
+            F.max_by(F.struct(*[c for c in state.columns if c not in ("device_id", "alert_name")]),
+                     F.struct("received_at", "ingest_id")).alias("l"))
+        flags = last.select("device_id", "alert_name", "l.*").withColumn("kind", F.lit("flag"))
+        waiting = rows.where(~ready)
+        write_state(flags.select(*state.columns).unionByName(waiting.select(*state.columns)), state_path,
+                    batch_id, new_clock)
+        rows.unpersist()
+
+    q = run(deduped.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), trigger)
+    return q, sink
+
+
+def alarm_flags(spark: SparkSession, state_path: str) -> DataFrame:
+    """The open flag per (device, alarm) held by the stream's latest state."""
+    last = last_batch(spark, state_path)
+    if last is None:
+        return spark.createDataFrame([], "device_id STRING, alarm_name STRING, is_open BOOLEAN, since_ms BIGINT")
+    st = spark.read.parquet(state_path).where((F.col("batch_id") == last) & (F.col("kind") == "flag"))
+    return st.select("device_id", F.col("alert_name").alias("alarm_name"), F.col("result").alias("is_open"),
+                     F.col("received_at").alias("since_ms"))
+
+
+# -- busiest site per closed window ---------------------------------------------------------------
+
+def top_site_stream(changes_raw: DataFrame, partial_path: str, top_path: str, checkpoint: str,
+                    trigger: dict | None = None):
+    """Busiest site per 30 s window sliding 5 s, emitted once per window as it closes."""
+    spark = changes_raw.sparkSession
+    changes = decode.decode_changes(changes_raw).where("good AND server_name IS NOT NULL")
+    deduped = changes.withWatermark("event_ts", "300 seconds").dropDuplicatesWithinWatermark(["msg_id"])
+    clock_path = partial_path + "_clock"
+
+    def sink(batch: DataFrame, batch_id: int, final: bool = False) -> None:
+        write_batch(metrics.sliding_counts_by_key(batch, "event_ts", "server_name", "msg_id"), partial_path, batch_id)
+        _, clock = read_state(spark, clock_path, batch_id, "x INT")
+        bmax = batch.agg(F.max(F.unix_millis("event_ts"))).first()[0]
+        new_clock = max([c for c in (clock, bmax) if c is not None], default=None)
+        write_state(spark.createDataFrame([], "x INT"), clock_path, batch_id, new_clock)
+        if new_clock is None:
+            return
+        lo = (clock - LATENESS_MS) if clock is not None else None
+        hi = new_clock - LATENESS_MS
+        parts = spark.read.parquet(partial_path).where(F.col("batch_id") <= batch_id)
+        closing = F.unix_millis("window_end") <= F.lit(hi) if not final else F.lit(True)
+        if lo is not None:
+            closing = closing & (F.unix_millis("window_end") > F.lit(lo))
+        totals = parts.where(closing).groupBy("window_end", "site").agg(F.sum("count").cast("long").alias("count"))
+        write_batch(metrics.top_key_per_window(totals), top_path, batch_id)
+
+    q = run(deduped.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), trigger)
+    return q, sink
