@@ -37,10 +37,15 @@ def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema + ", batch_id BIGINT")
 
 
-def run(query_writer, trigger: dict | None = None):
-    """Start a configured DataStreamWriter and wait until it has drained its input."""
+def run(query_writer, trigger: dict | None = None, wait: bool = True):
+    """Start a configured DataStreamWriter; by default wait until it has drained its input.
+
+    `trigger` is passed to DataStreamWriter.trigger (default: availableNow).  With
+    wait=False the running query is returned, for callers that stop it themselves.
+    """
     q = query_writer.trigger(**(trigger or {"availableNow": True})).start()
-    q.awaitTermination()
+    if wait:
+        q.awaitTermination()
     return q
 
 
@@ -53,7 +58,7 @@ class IngestPaths:
     checkpoint: str
 
 
-def ingest_uplinks(messages: DataFrame, paths: IngestPaths, trigger: dict | None = None):
+def ingest_uplinks(messages: DataFrame, paths: IngestPaths, trigger: dict | None = None, wait: bool = True):
     """Typed landing of raw uplink messages; bad messages are quarantined with raw text and reason."""
     deduped = messages.withWatermark("kafka_ts", "10 minutes").dropDuplicatesWithinWatermark(["msg_id"])
 
@@ -68,7 +73,7 @@ def ingest_uplinks(messages: DataFrame, paths: IngestPaths, trigger: dict | None
         write_batch(bad, paths.quarantine, batch_id)
         decoded.unpersist()
 
-    return run(deduped.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint), trigger)
+    return run(deduped.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint), trigger, wait)
 
 
 def ingest_status(spark: SparkSession, paths: IngestPaths) -> DataFrame:
@@ -194,7 +199,7 @@ def _retain(book: RuleBook, rows: DataFrame, watermark: int, bucket_ms: int) ->
 
 def stream_rule_alerts(uplinks: DataFrame, rules: DataFrame, paths: AlertPaths,
                        trigger: dict | None = None, bucket_ms: int = 3_600_000,
-                       live_rules: bool = False):
+                       live_rules: bool = False, wait: bool = True):
     """Rule alerts over an uplink stream in landing order.
 
     Each micro-batch: drop copies (stateful), set aside late rows (more than 300 s behind the
@@ -239,7 +244,7 @@ def stream_rule_alerts(uplinks: DataFrame, rules: DataFrame, paths: AlertPaths,
         everything.unpersist()
 
     writer = deduped.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint)
-    q = run(writer, trigger)
+    q = run(writer, trigger, wait)
     return q, sink
 
 
@@ -432,3 +437,18 @@ def top_site_stream(changes_raw: DataFrame, partial_path: str, top_path: str, ch
 
     q = run(deduped.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), trigger)
     return q, sink
+
+
+def interrupt_after_first_batch(query, timeout_s: float = 600.0) -> int:
+    """Stop a running query right after it has committed a micro-batch (the next one is then
+    usually in flight, so the stop lands mid-batch).  Returns the batches it committed."""
+    import time
+    deadline = time.time() + timeout_s
+    while time.time() < deadline and query.isActive:
+        progress = query.recentProgress
+        if progress and any(p.get("numInputRows", 0) > 0 for p in progress):
+            break
+        time.sleep(0.2)
+    committed = len([p for p in query.recentProgress if p.get("numInputRows", 0) > 0])
+    query.stop()
+    return committed
