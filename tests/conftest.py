@@ -3,13 +3,12 @@ import tempfile
 
 import pytest
 
-os.environ.setdefault("TZ", "UTC")
-
-from vigil.session import build_session  # noqa: E402
+from vigil.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
+    os.environ.setdefault("TZ", "UTC")
     s = build_session("vigil-tests", master="local[4]",
                       extra_conf={"spark.sql.shuffle.partitions": "8",
                                   "spark.default.parallelism": "4"})
