@@ -209,3 +209,36 @@ def frame_aggregates(sql: str, over: str) -> str:
         out.append(ch)
         i += 1
     return "".join(out)
+
+
+def identifiers(sql: str) -> set[str]:
+    """Bare names in rule SQL (outside quotes, not a field after '.', not a function name).
+
+    A superset of the columns the text can reference; used only to drop columns that no
+    rule can touch before rows are copied and shuffled.
+    """
+    out: set[str] = set()
+    i, n = 0, len(sql)
+    while i < n:
+        ch = sql[i]
+        if ch in "'\"":
+            i = _quoted_end(sql, i)
+            continue
+        if ch == "`":
+            j = _quoted_end(sql, i)
+            out.add(sql[i + 1:j - 1].replace("``", "`"))
+            i = j
+            continue
+        if ch.isalpha() or ch == "_":
+            j = i
+            while j < n and (sql[j].isalnum() or sql[j] == "_"):
+                j += 1
+            k = j
+            while k < n and sql[k].isspace():
+                k += 1
+            if not sql[:i].rstrip().endswith(".") and not (k < n and sql[k] == "("):
+                out.add(sql[i:j])
+            i = j
+            continue
+        i += 1
+    return out

@@ -234,9 +234,12 @@ def stream_rule_alerts(uplinks: DataFrame, rules: DataFrame, paths: AlertPaths,
         everything = history.drop("__clock").unionByName(fresh).persist()
         watermark = (new_clock - LATENESS_MS) if new_clock is not None else None
         ready = everything.where(~F.col("__done") & (F.lit(final) | (F.col("received_at") < F.lit(watermark))))
-        alerts = rule_engine.rule_alerts(everything.drop("__done"), book, bucket_ms)
+        held: list = []
+        alerts = rule_engine.rule_alerts(everything.drop("__done"), book, bucket_ms, held=held)
         alerts = alerts.join(ready.select("ingest_id"), "ingest_id", "left_semi")
         write_batch(alerts, paths.alerts, batch_id)
+        for cached in held:
+            cached.unpersist()
         marked = everything.join(ready.select("ingest_id").withColumn("__now", F.lit(True)), "ingest_id", "left") \
             .withColumn("__done", F.col("__done") | F.coalesce("__now", F.lit(False))).drop("__now")
         kept = _retain(book, marked, watermark if watermark is not None else 0, bucket_ms)
