@@ -9,6 +9,7 @@ self-contained task and a hot key spreads over as many tasks as it has buckets.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,64 @@ def over_sql(partition: list[str], frame: Frame, t: str, tiebreak: str) -> str:
     return f"OVER (PARTITION BY {part} ORDER BY {t}, {tiebreak} ROWS BETWEEN {size - 1} PRECEDING AND CURRENT ROW)"
 
 
+def carry_predecessors(shuffled: DataFrame, keys: list[str], n1_sql: str, t: str, tiebreak: str,
+                       only: str = "true") -> DataFrame:
+    """The N-1 newest rows before each time bucket of a key, as context rows of that bucket.
+
+    `shuffled` holds rows partitioned by (*keys, __part) with a Boolean __home; `n1_sql`
+    gives N-1 per row (the largest last-N frame of its group, minus one) and `only` limits
+    the groups that need it.  Each non-empty bucket holds at least one row, so the N-1 newest
+    rows before a bucket lie in the tails (last N-1 rows) of the previous N-1 non-empty
+    buckets.  Only tails, one row per bucket and the carry itself are handled: a few rows
+    per bucket, never a whole key.
+    """
+    part = ", ".join(quote_ident(c) for c in [*keys, "__part"])
+    grp = ", ".join(quote_ident(c) for c in keys)
+    home = (shuffled.where(f"__home AND ({only})")
+            .selectExpr("*", f"lag({tiebreak}) OVER (PARTITION BY {part} ORDER BY {t}, {tiebreak}) AS __prev")
+            .where(f"__prev IS NULL OR __prev != {tiebreak}").drop("__prev")
+            .selectExpr("*", f"row_number() OVER (PARTITION BY {part} ORDER BY {t}, {tiebreak}) AS __hrn",
+                        f"count(1) OVER (PARTITION BY {part}) AS __hcnt", f"{n1_sql} AS __n1"))
+    buckets = (home.where("__hrn = 1").select(*keys, "__part")
+               .selectExpr("*", f"row_number() OVER (PARTITION BY {grp} ORDER BY __part) AS __k"))
+    # Keys may be null (a null key is a group of its own), so the joins are null-safe.
+    b1 = buckets.select(*[F.col(k).alias(f"__b_{i}") for i, k in enumerate(keys)],
+                        F.col("__part").alias("__b_part"), F.col("__k").alias("__j"))
+    tail_rows = home.where("__hrn > __hcnt - __n1")
+    on1 = [tail_rows[k].eqNullSafe(b1[f"__b_{i}"]) for i, k in enumerate(keys)] + \
+        [tail_rows["__part"] == b1["__b_part"]]
+    tails = (tail_rows.join(b1, on1)
+             .withColumn("__k", F.explode(F.sequence(F.col("__j") + 1, F.col("__j") + F.col("__n1"))))
+             .drop("__part", "__j", "__b_part", *[f"__b_{i}" for i in range(len(keys))]))
+    b2 = buckets.select(*[F.col(k).alias(f"__b_{i}") for i, k in enumerate(keys)],
+                        F.col("__part").alias("__part"), F.col("__k").alias("__bk"))
+    on2 = [tails[k].eqNullSafe(b2[f"__b_{i}"]) for i, k in enumerate(keys)] + [tails["__k"] == b2["__bk"]]
+    carry = (tails.join(b2, on2).drop("__bk", *[f"__b_{i}" for i in range(len(keys))])
+             .selectExpr("*", f"row_number() OVER (PARTITION BY {part} ORDER BY {t} DESC, {tiebreak} DESC) AS __c")
+             .where("__c <= __n1")
+             .withColumn("__home", F.lit(False)))
+    return carry.select(*shuffled.columns)
+
+
+def split_by_bucket(staged: DataFrame, keys: list[str], n1_sql: str | None, t: str, tiebreak: str,
+                    only: str = "true", held: list | None = None) -> DataFrame:
+    """Partition rows by (*keys, __part) and, for last-N frames, add the carried predecessors.
+
+    The partitioned rows are persisted (memory, then disk) when a carry is needed, so the carry
+    and the frames read them once; the union keeps the hash partitioning, so rows are shuffled
+    once.  Persisted frames are appended to `held` for the caller to release.
+    """
+    nparts = int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shuffled = staged.repartition(nparts, *keys, "__part")
+    if n1_sql is None:
+        return shuffled
+    shuffled = shuffled.persist(StorageLevel.MEMORY_AND_DISK)
+    if held is not None:
+        held.append(shuffled)
+    carry = carry_predecessors(shuffled, keys, n1_sql, t, tiebreak, only).repartition(nparts, *keys, "__part")
+    return shuffled.unionByName(carry)
+
+
 def framed(df: DataFrame, keys: list[str], measures: list[tuple[str, str, Frame]],
            t: str = "received_at", tiebreak: str = "ingest_id",
            bucket_ms: int = DEFAULT_BUCKET_MS, dedupe: bool = True) -> DataFrame:
@@ -41,16 +100,17 @@ def framed(df: DataFrame, keys: list[str], measures: list[tuple[str, str, Frame]
 
     `df` may hold replayed copies (equal `tiebreak`); with `dedupe` they count once and one
     row per `tiebreak` value is returned.  Aggregates in the SQL range over the frame; bare
-    columns refer to the current row.
+    columns refer to the current row.  Keys are split by time bucket: time frames copy rows
+    forward into the buckets they reach, last-N frames carry the N-1 rows before each bucket.
     """
-    split = all(fr[0] == "range" for _, _, fr in measures)
     reach = max([fr[1] for _, _, fr in measures if fr[0] == "range"] or [0])
-    home = F.floor(F.col(t) / F.lit(bucket_ms)).cast("long")
-    if split:
-        last = F.floor((F.col(t) + F.lit(reach)) / F.lit(bucket_ms)).cast("long")
-        staged = df.withColumn("__home", home).withColumn("__part", F.explode(F.sequence(home, last)))
-    else:
-        staged = df.withColumn("__home", F.lit(0).cast("long")).withColumn("__part", F.lit(0).cast("long"))
+    nmax = max([fr[1] for _, _, fr in measures if fr[0] == "rows"] or [1])
+    size = max(bucket_ms, 4 * reach)
+    home = F.floor(F.col(t) / F.lit(size)).cast("long")
+    last = F.floor((F.col(t) + F.lit(reach)) / F.lit(size)).cast("long")
+    staged = df.withColumn("__home_b", home).withColumn("__part", F.explode(F.sequence(home, last))) \
+        .withColumn("__home", F.col("__part") == F.col("__home_b")).drop("__home_b")
+    staged = split_by_bucket(staged, keys, str(nmax - 1) if nmax > 1 else None, t, tiebreak)
     partition = [*keys, "__part"]
     if dedupe:
         part = ", ".join(quote_ident(c) for c in partition)
@@ -59,7 +119,7 @@ def framed(df: DataFrame, keys: list[str], measures: list[tuple[str, str, Frame]
     out = staged.selectExpr(
         "*", *[f"{frame_aggregates(sql, over_sql(partition, fr, t, tiebreak))} AS {quote_ident(name)}"
                for name, sql, fr in measures])
-    return out.where(F.col("__part") == F.col("__home")).drop("__part", "__home")
+    return out.where("__home").drop("__part", "__home")
 
 
 def time_frame_sizes(events: DataFrame, sizes_ms: list[int], key: str = "devEUI",

@@ -24,12 +24,12 @@ from __future__ import annotations
 
 from collections import OrderedDict
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.expressions import (bind_names, frame_aggregates, identifiers, render_template_sql,
                                          split_placeholders, sql_string)
+from vigil.operators.frames import split_by_bucket
 from vigil.operators.rules import RuleBook, RuleRow
 from vigil.operators.sequence import DEFAULT_BUCKET_MS, with_next_time
 
@@ -154,7 +154,6 @@ def evaluate_condition_rules(events: DataFrame, book: RuleBook,
     if not rows:
         return events.sparkSession.createDataFrame([], schema)
     pops = populations(rows)
-    nparts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Columns that rules can still read after the fan-out (the rest is dropped before rows are
     # copied, shuffled and held).
     later = {T, ID}
@@ -168,16 +167,12 @@ def evaluate_condition_rules(events: DataFrame, book: RuleBook,
             for t in texts:
                 later |= identifiers(t)
     keep = [c for c in events.columns if c in later or c.lower() in {x.lower() for x in later}]
-    fanned = fan_out_populations(events, pops, bucket_ms)
-    fanned = fanned.select(*keep, "__pop", "__label", "__part", "__home").repartition(
-        nparts, "__pop", "__label", "__part")
+    fanned = fan_out_populations(events, pops, bucket_ms).select(*keep, "__pop", "__label", "__part", "__home")
     counted = {p.index: p.max_count for p in pops if p.max_count > 1}
-    if counted:
-        fanned = fanned.persist(StorageLevel.MEMORY_AND_DISK)
-        if held is not None:
-            held.append(fanned)
-        carry = carry_rows(fanned, counted).repartition(nparts, "__pop", "__label", "__part")
-        fanned = fanned.unionByName(carry)
+    n1 = ("CASE __pop " + " ".join(f"WHEN {i} THEN {n - 1}" for i, n in counted.items()) + " ELSE 0 END"
+          if counted else None)
+    only = f"__pop IN ({', '.join(str(i) for i in counted)})" if counted else "true"
+    fanned = split_by_bucket(fanned, ["__pop", "__label"], n1, T, ID, only, held)
 
     # Drop replayed copies (equal ingest_id means equal row, so copies sit side by side), and
     # context rows that arrive both as a time-frame copy and as carry.
@@ -233,37 +228,6 @@ def evaluate_condition_rules(events: DataFrame, book: RuleBook,
                           "r.frame_size", "r.detail")
 
 
-def carry_rows(shuffled: DataFrame, counted: dict) -> DataFrame:
-    """For populations with last-N frames: the N-1 newest events before each time bucket,
-    as context rows of that bucket.
-
-    Keys are split by time bucket, so the first events of a bucket would lack predecessors.
-    Each non-empty bucket holds at least one event, so the N-1 newest events before a bucket
-    lie in the tails (last N-1 events) of the previous N-1 non-empty buckets.  Only tails,
-    one row per bucket and the resulting carry are handled here: a few rows per bucket,
-    never a whole key.  The result is partitioned like `shuffled`, so adding it to the
-    buckets needs no further shuffle of the events.
-    """
-    n1 = "CASE __pop " + " ".join(f"WHEN {i} THEN {n - 1}" for i, n in counted.items()) + " ELSE 0 END"
-    pops = ", ".join(str(i) for i in counted)
-    home = (shuffled.where(f"__home AND __pop IN ({pops})")
-            .selectExpr("*", f"lag({ID}) OVER ({PARTITION} ORDER BY {T}, {ID}) AS __prev")
-            .where(f"__prev IS NULL OR __prev != {ID}").drop("__prev")
-            .selectExpr("*", f"row_number() OVER ({PARTITION} ORDER BY {T}, {ID}) AS __hrn",
-                        f"count(1) OVER ({PARTITION}) AS __hcnt", f"{n1} AS __n1"))
-    buckets = (home.where("__hrn = 1").select("__pop", "__label", "__part")
-               .selectExpr("*", "row_number() OVER (PARTITION BY __pop, __label ORDER BY __part) AS __k"))
-    tails = (home.where("__hrn > __hcnt - __n1")
-             .join(buckets.withColumnRenamed("__k", "__j"), ["__pop", "__label", "__part"])
-             .withColumn("__k", F.explode(F.sequence(F.col("__j") + 1, F.col("__j") + F.col("__n1"))))
-             .drop("__part", "__j"))
-    carry = (tails.join(buckets, ["__pop", "__label", "__k"])
-             .selectExpr("*", f"row_number() OVER ({PARTITION} ORDER BY {T} DESC, {ID} DESC) AS __c")
-             .where("__c <= __n1")
-             .withColumn("__home", F.lit(False)))
-    return carry.select(*shuffled.columns)
-
-
 def rule_alerts(events: DataFrame, book: RuleBook, bucket_ms: int = DEFAULT_BUCKET_MS,
                 held: list | None = None) -> DataFrame:
     """Every (rule version, event) whose condition holds over the frame, with no suppression."""
