@@ -102,31 +102,31 @@ def store_contents(points: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("points")))
 
 
-def write_point_store(points: DataFrame, path: str) -> DataFrame:
-    """Upsert points into a Parquet store partitioned by measurement and day.
+def write_point_store(points: DataFrame, path: str) -> bool:
+    """Add points to a Parquet point store partitioned by measurement and day.
 
-    Existing partitions touched by the batch are read, merged with the new rows (the later
-    batch wins per point identity) and overwritten in place; re-writing a batch changes
-    nothing.  Returns the merged rows that were written.
+    The store is append-only: a point identity may hold several rows, and readers keep the
+    winning one (later batch, then later write, then the greatest value), which is an upsert
+    by identity.  Writing a batch id that the store already holds changes nothing.  Returns
+    whether anything was written.
     """
     spark = points.sparkSession
     incoming = points.withColumn("time", effective_time(points)).withColumn("day", F.to_date("time"))
     try:
-        existing = spark.read.parquet(path)
-        days = incoming.select("measurement", "day").distinct()
-        touched = existing.join(days, ["measurement", "day"], "left_semi")
-        merged_input = incoming.select(*existing.columns).unionByName(touched)
+        stored = spark.read.parquet(path)
     except Exception:
-        merged_input = incoming
-    best = F.max_by(F.struct(*[c for c in merged_input.columns
-                               if c not in ("measurement", "time", "tags", "field", "day")]), _winner_order())
-    merged = (merged_input.groupBy("measurement", "day", "time", "tags", "field").agg(best.alias("b"))
-              .select("measurement", "day", "time", "tags", "field", "b.*"))
-    # Cut lineage to the old partitions before overwriting them.
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("measurement", "day").parquet(path))
-    return merged
+        stored = None
+    if stored is not None:
+        batches = [r[0] for r in incoming.select("batch_id").distinct().collect()]
+        if stored.where(F.col("batch_id").isin(batches)).limit(1).count() > 0:
+            return False
+    incoming.write.mode("append").partitionBy("measurement", "day").parquet(path)
+    return True
+
+
+def read_point_store(spark, path: str) -> DataFrame:
+    """The stored value of every point identity in a point store."""
+    return latest_points(spark.read.parquet(path).drop("day"))
 
 
 def points_range(points: DataFrame, measurement: str = "alarm", start=None, stop=None) -> DataFrame:

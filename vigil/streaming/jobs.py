@@ -1,8 +1,9 @@
 """Streaming jobs.
 
-Sinks are Parquet tables partitioned by micro-batch id and written with dynamic partition
-overwrite, so a micro-batch replayed after a failure rewrites exactly its own output: restarts
-from the checkpoint neither lose nor repeat rows.  Stateful de-duplication of replayed copies
+Sinks are Parquet tables partitioned by micro-batch id.  A batch is appended only if its
+partition is not there yet; Spark commits a write job as a whole, so a micro-batch replayed
+after a failure finds its own committed output and writes nothing: restarts from the
+checkpoint neither lose nor repeat rows, and nothing already written is ever removed.  Stateful de-duplication of replayed copies
 is Spark's own (`dropDuplicatesWithinWatermark`).
 """
 
@@ -24,17 +25,37 @@ from vigil.sources import decode
 LATENESS_MS = 300_000
 
 
+def batch_written(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether a committed write for this batch id already exists under `path`."""
+    try:
+        table = spark.read.parquet(path)
+    except Exception:
+        return False
+    return table.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Idempotent write of one micro-batch's rows (rewrites only this batch's partitions)."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*(partition_by or []), "batch_id").parquet(path))
+    """Idempotent write of one micro-batch's rows: appended once, skipped on a replay.
+
+    Every write of a batch also records a marker row, so a batch with no output rows is
+    still known to be written.
+    """
+    spark = df.sparkSession
+    if batch_written(spark, path, batch_id):
+        return
+    marker = spark.createDataFrame([(True,)], "__batch_marker BOOLEAN")
+    rows = df.withColumn("__batch_marker", F.lit(False)).unionByName(marker, allowMissingColumns=True)
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append")
+     .partitionBy(*(partition_by or []), "batch_id").parquet(path))
 
 
 def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a batch-partitioned sink (markers removed)."""
     try:
-        return spark.read.parquet(path)
+        table = spark.read.parquet(path)
     except Exception:
         return spark.createDataFrame([], schema + ", batch_id BIGINT")
+    return table.where(~F.col("__batch_marker")).drop("__batch_marker")
 
 
 def run(query_writer, trigger: dict | None = None, wait: bool = True):
@@ -164,7 +185,7 @@ def _latest_state(spark: SparkSession, state_path: str, before: int, schema) ->
     last = table.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
     if last is None:
         return spark.createDataFrame([], schema), None
-    st = table.where(F.col("batch_id") == last).drop("batch_id")
+    st = table.where((F.col("batch_id") == last) & ~F.col("__batch_marker")).drop("batch_id")
     clock = st.agg(F.max("__clock")).first()[0]
     return st.select(*[F.col(f.name) for f in schema.fields]), clock
 
@@ -296,7 +317,7 @@ def read_state(spark: SparkSession, path: str, before: int, schema: str) -> tupl
     last = table.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
     if last is None:
         return empty, None
-    st = table.where(F.col("batch_id") == last)
+    st = table.where((F.col("batch_id") == last) & ~F.col("__batch_marker"))
     clock = st.agg(F.max("__clock")).first()[0]
     return st.where(~F.col("__marker")).select(*empty.columns), clock
 
@@ -406,7 +427,7 @@ def alarm_flags(spark: SparkSession, state_path: str) -> DataFrame:
     last = last_batch(spark, state_path)
     if last is None:
         return spark.createDataFrame([], "device_id STRING, alarm_name STRING, is_open BOOLEAN, since_ms BIGINT")
-    st = spark.read.parquet(state_path).where((F.col("batch_id") == last) & (F.col("kind") == "flag"))
+    st = read_sink(spark, state_path, "kind STRING").where((F.col("batch_id") == last) & (F.col("kind") == "flag"))
     return st.select("device_id", F.col("alert_name").alias("alarm_name"), F.col("result").alias("is_open"),
                      F.col("received_at").alias("since_ms"))
 
@@ -431,7 +452,8 @@ def top_site_stream(changes_raw: DataFrame, partial_path: str, top_path: str, ch
             return
         lo = (clock - LATENESS_MS) if clock is not None else None
         hi = new_clock - LATENESS_MS
-        parts = spark.read.parquet(partial_path).where(F.col("batch_id") <= batch_id)
+        parts = read_sink(spark, partial_path, "window_end TIMESTAMP, site STRING, count BIGINT").where(
+            F.col("batch_id") <= batch_id)
         closing = F.unix_millis("window_end") <= F.lit(hi) if not final else F.lit(True)
         if lo is not None:
             closing = closing & (F.unix_millis("window_end") > F.lit(lo))
