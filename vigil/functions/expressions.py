@@ -8,6 +8,9 @@ columns of the same name:  `transform(array(<measure column>), s -> s > 5)[0]`.
 
 from __future__ import annotations
 
+import contextlib
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,12 +102,29 @@ def analysed_type(df: DataFrame, column: Column):
         return None
 
 
+@contextlib.contextmanager
+def quiet_analysis():
+    """Silence the error log of expected analysis failures while rules are being checked."""
+    log = logging.getLogger("SQLQueryContextLogger")
+    level = log.level
+    log.setLevel(logging.CRITICAL)
+    try:
+        yield
+    finally:
+        log.setLevel(level)
+
+
 def analysed_types(df: DataFrame, columns: dict, aggregate: bool = False) -> dict:
     """Data type of each named column over `df` (None when it does not resolve).
 
     All columns are analysed in one `select`; only when that fails is the batch split in
     halves, so a rule table with a few broken expressions costs a handful of analyses.
     """
+    with quiet_analysis():
+        return _analysed_types(df, columns, aggregate)
+
+
+def _analysed_types(df: DataFrame, columns: dict, aggregate: bool) -> dict:
     names = list(columns)
     if not names:
         return {}
@@ -116,17 +136,18 @@ def analysed_types(df: DataFrame, columns: dict, aggregate: bool = False) -> dic
         if len(names) == 1:
             return {names[0]: None}
     half = len(names) // 2
-    out = analysed_types(df, {n: columns[n] for n in names[:half]}, aggregate)
-    out.update(analysed_types(df, {n: columns[n] for n in names[half:]}, aggregate))
+    out = _analysed_types(df, {n: columns[n] for n in names[:half]}, aggregate)
+    out.update(_analysed_types(df, {n: columns[n] for n in names[half:]}, aggregate))
     return out
 
 
 def safe_expr(sql: str):
     """F.expr(sql), or None when the text does not parse."""
-    try:
-        return F.expr(sql)
-    except Exception:
-        return None
+    with quiet_analysis():
+        try:
+            return F.expr(sql)
+        except Exception:
+            return None
 
 
 # Built-in Spark SQL aggregate functions that may appear in rule conditions; a call to one of
