@@ -36,7 +36,6 @@ def shape_rule_alerts(events: DataFrame, rules=SHAPE_RULES) -> DataFrame:
                     bucket_ms=max(reach * 4, 3_600_000))
     sx = F.col("__sx1")
     sy = F.col("__sy1")
-    fires = F.lit(False)
     for rule_id, _, _, cond in rules:
         rx, ry = F.col(f"__sx{rule_id}"), F.col(f"__sy{rule_id}")
         sx = F.when(F.col("rule_id") == rule_id, rx).otherwise(sx)

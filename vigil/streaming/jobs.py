@@ -9,7 +9,6 @@ is Spark's own (`dropDuplicatesWithinWatermark`).
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
