@@ -181,12 +181,19 @@ class RuleBook:
 
     @classmethod
     def load(cls, rules: DataFrame, events: DataFrame) -> "RuleBook":
-        collected = with_validity(rules).collect()
+        # The rule table is small: its distinct rows are collected once and the validity
+        # intervals (same order as with_validity) are set here rather than by another job.
+        collected = distinct_rule_rows(rules).withColumn("from_ms", F.unix_millis("valid_from")).collect()
+        collected = sorted(collected, key=lambda r: (r["rule_id"], r["from_ms"], r["version"], r["row_key"]))
+        ends = {}
+        for a, b in zip(collected, collected[1:] + [None]):
+            same = b is not None and b["rule_id"] == a["rule_id"]
+            ends[(a["rule_id"], a["row_key"])] = b["from_ms"] if same else NEVER_MS
         rows = []
         for r in collected:
             rows.append(RuleRow(
                 rule_id=r["rule_id"], version=r["version"], row_key=r["row_key"],
-                from_ms=r["from_ms"], to_ms=r["to_ms"], kind=r["kind"],
+                from_ms=r["from_ms"], to_ms=ends[(r["rule_id"], r["row_key"])], kind=r["kind"],
                 key_exprs=list(r["key_exprs"] or []), device_expr=r["device_expr"],
                 devices=list(r["devices"]) if r["devices"] is not None else None,
                 window_ms=r["window_ms"], event_count=r["event_count"],
