@@ -25,7 +25,7 @@ from vigil.llm.pieces import pieces
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = 1 << 62
 MATCHES_AT_ONCE = 4096
-KNOWN_PIECES = 1_000_000  # ids held by a worker process
+KNOWN_PIECES = 300_000  # ids held by a worker process
 LONGEST_KNOWN = 100  # characters of a piece whose ids are held
 
 

@@ -15,7 +15,7 @@ from vigil.llm.batches import slices_by_bytes
 from vigil.llm.pieces import pieces
 
 BATCH_CHARS = 1 << 16  # encoded in one call
-KNOWN_PIECES = 1_500_000  # lengths held by a worker process
+KNOWN_PIECES = 500_000  # lengths held by a worker process
 LONGEST_KNOWN = 100  # characters of a piece whose length is held
 
 
