@@ -11,6 +11,7 @@ from __future__ import annotations
 import contextlib
 import logging
 
+from pyspark.logger import PySparkLogger
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,7 +106,7 @@ def analysed_type(df: DataFrame, column: Column):
 @contextlib.contextmanager
 def quiet_analysis():
     """Silence the error log of expected analysis failures while rules are being checked."""
-    log = logging.getLogger("SQLQueryContextLogger")
+    log = PySparkLogger.getLogger("SQLQueryContextLogger")
     level = log.level
     log.setLevel(logging.CRITICAL)
     try:

@@ -175,9 +175,8 @@ def retained_history(events: DataFrame, cut_ms: int, window_ms: int, max_count:
     newest = (stage.selectExpr("*", f"row_number() OVER (PARTITION BY {k} ORDER BY {order}) AS __r2")
               .where(f"__r2 <= {max_count}"))
     # A key's K newest overall include its recent rows; older rows fill up the rest of K.
-    recent_per_key = recent.groupBy(key).agg(F.count(F.lit(1)).alias("__recent"))
-    newest = (newest.join(recent_per_key, on=newest[key].eqNullSafe(recent_per_key[key]), how="left")
-              .drop(recent_per_key[key])
+    recent_per_key = recent.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__recent"))
+    newest = (newest.join(recent_per_key, F.col(key).eqNullSafe(F.col("__key")), "left")
               .where(F.col("__r2") + F.coalesce(F.col("__recent"), F.lit(0)) <= max_count))
     cols = events.columns
     return recent.select(*cols).unionByName(newest.select(*cols))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.sources.tables import read_if_there
+
 POINT_COLUMNS = ["measurement", "time", "tags", "field", "string_value", "long_value",
                  "double_value", "bool_value"]
 SIX_HOURS_MS = 6 * 3600 * 1000
@@ -102,31 +104,29 @@ def store_contents(points: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("points")))
 
 
-def write_point_store(points: DataFrame, path: str) -> bool:
+def write_point_store(points: DataFrame, path: str, writer: str = "") -> bool:
     """Add points to a Parquet point store partitioned by measurement and day.
 
     The store is append-only: a point identity may hold several rows, and readers keep the
     winning one (later batch, then later write, then the greatest value), which is an upsert
-    by identity.  Writing a batch id that the store already holds changes nothing.  Returns
-    whether anything was written.
+    by identity.  A batch id that `writer` (the job's name) has stored already is left out, so
+    writing it again changes nothing; other batches are written.  Returns whether any was.
     """
-    spark = points.sparkSession
-    incoming = points.withColumn("time", effective_time(points)).withColumn("day", F.to_date("time"))
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
-        stored = None
+    incoming = (points.withColumn("time", effective_time(points)).withColumn("day", F.to_date("time"))
+                .withColumn("writer", F.lit(writer)))
+    stored = read_if_there(points.sparkSession, path)
     if stored is not None:
-        batches = [r[0] for r in incoming.select("batch_id").distinct().collect()]
-        if stored.where(F.col("batch_id").isin(batches)).limit(1).count() > 0:
-            return False
+        batches = stored.where(F.col("writer") == writer).select("batch_id").distinct()
+        incoming = incoming.join(batches, "batch_id", "left_anti")
+    if incoming.isEmpty():
+        return False
     incoming.write.mode("append").partitionBy("measurement", "day").parquet(path)
     return True
 
 
 def read_point_store(spark, path: str) -> DataFrame:
     """The stored value of every point identity in a point store."""
-    return latest_points(spark.read.parquet(path).drop("day"))
+    return latest_points(spark.read.parquet(path).drop("day", "writer"))
 
 
 def points_range(points: DataFrame, measurement: str = "alarm", start=None, stop=None) -> DataFrame:
@@ -156,17 +156,17 @@ def pivot_alarms(latest: DataFrame) -> DataFrame:
         pick("is_created", "bool_value").alias("is_created"), pick("value", "double_value").alias("value"))
 
 
-def numbered(df: DataFrame, order: list[Column], out: str = "rank") -> DataFrame:
-    """Number rows 1..n in `order` without gathering them into one task.
+def numbered(df: DataFrame, time: str, order: list[Column], out: str = "rank", bucket_s: int = 60) -> DataFrame:
+    """Number rows 1..n, the latest `time` first and then by `order`.
 
-    The rows are range-partitioned by the sort, each partition numbers its own rows, and a
-    prefix over per-partition counts (one row per partition) offsets them.
+    Rows are numbered within time buckets, each by itself; the rows of later buckets, counted once
+    per bucket, go before.
     """
-    sorted_df = df.orderBy(*order).withColumn("__pid", F.spark_partition_id())
-    counts = sorted_df.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select("__pid", (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__off"))
-    within = Window.partitionBy("__pid").orderBy(*order)
-    return (sorted_df.withColumn("__r", F.row_number().over(within))
-            .join(F.broadcast(offsets), "__pid")
-            .withColumn(out, (F.col("__off") + F.col("__r")).cast("long"))
-            .drop("__pid", "__n", "__off", "__r"))
+    bucketed = df.withColumn("__bucket", F.floor(F.unix_seconds(time) / bucket_s))
+    counts = bucketed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    later = Window.orderBy(F.desc("__bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(F.col("__bucket").alias("__b"), F.coalesce(F.sum("__n").over(later), F.lit(0)).alias("__before"))
+    within = F.row_number().over(Window.partitionBy("__bucket").orderBy(F.desc(time), *order))
+    return (bucketed.withColumn("__within", within).join(before, F.col("__bucket").eqNullSafe(F.col("__b")))
+            .withColumn(out, (F.col("__before") + F.col("__within")).cast("long"))
+            .drop("__bucket", "__b", "__before", "__within"))

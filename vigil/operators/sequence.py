@@ -19,6 +19,13 @@ def _bucket(t: str, bucket_ms: int) -> Column:
     return F.floor(F.col(t) / F.lit(bucket_ms)).cast("long")
 
 
+def _join_edges(rows: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on `keys`, where null keys match each other."""
+    renamed = edges.withColumnsRenamed({k: f"__edge_{i}" for i, k in enumerate(keys)})
+    on = [F.col(k).eqNullSafe(F.col(f"__edge_{i}")) for i, k in enumerate(keys)]
+    return rows.join(renamed, on, "left").drop(*[f"__edge_{i}" for i in range(len(keys))])
+
+
 def with_next_time(df: DataFrame, group: list[str], t: str, tiebreak: str, out: str,
                    bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Add `out`: the time of the next row of the same group in (t, tiebreak) order, or null."""
@@ -28,7 +35,7 @@ def with_next_time(df: DataFrame, group: list[str], t: str, tiebreak: str, out:
     firsts = staged.groupBy(*group, b).agg(F.min(t).alias("__seq_first"))
     by_bucket = Window.partitionBy(*group).orderBy(b)
     edges = firsts.select(*group, b, F.lead("__seq_first").over(by_bucket).alias("__seq_next_first"))
-    return (staged.join(edges, [*group, b], "left")
+    return (_join_edges(staged, edges, [*group, b])
             .withColumn(out, F.coalesce("__seq_in", "__seq_next_first"))
             .drop(b, "__seq_in", "__seq_next_first"))
 
@@ -45,7 +52,7 @@ def with_prev_value(df: DataFrame, group: list[str], t: str, tiebreak: str, valu
         F.max_by(F.col(value), F.struct(F.col(t), F.col(tiebreak))).alias("__seq_last"))
     by_bucket = Window.partitionBy(*group).orderBy(b)
     edges = lasts.select(*group, b, F.lag("__seq_last").over(by_bucket).alias("__seq_prev_last"))
-    return (staged.join(edges, [*group, b], "left")
+    return (_join_edges(staged, edges, [*group, b])
             .withColumn(out, F.when(F.col("__seq_rn") == 1, F.col("__seq_prev_last"))
                         .otherwise(F.col("__seq_in")))
             .drop(b, "__seq_rn", "__seq_in", "__seq_prev_last"))

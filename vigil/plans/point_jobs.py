@@ -49,7 +49,7 @@ def alarm_log(spark: SparkSession, root: str, start=None, stop=None) -> DataFram
     stop_col = F.lit(stop).cast("timestamp")
     start_col = F.lit(start).cast("timestamp") if start is not None else stop_col - F.expr("INTERVAL 6 HOURS")
     piv = pts.pivot_alarms(pts.latest_points(p)).where((F.col("time") >= start_col) & (F.col("time") < stop_col))
-    ranked = pts.numbered(piv, [F.col("time").desc(), F.col("tag_text").asc()])
+    ranked = pts.numbered(piv, "time", [F.col("tag_text").asc()])
     return ranked.select("rank", "time", "tag_text", "rule_id", "detail", "is_created")
 
 

@@ -79,21 +79,17 @@ def _events_once(spark: SparkSession, root: str) -> DataFrame:
     return once_per(read_table(spark, root, "uplinks"), "ingest_id")
 
 
-def _last_row_per_version(book: RuleBook) -> list:
-    best: dict = {}
-    for r in sorted(book.rows, key=lambda r: (r.from_ms, r.row_key)):
-        best[(r.rule_id, r.version)] = r
-    return [best[k] for k in sorted(best)]
-
-
 def device_scope_filter(spark: SparkSession, root: str) -> DataFrame:
     """Per rule version whose device expression resolves: uplinks inside its device scope."""
     uplinks, _, book = _inputs(spark, root)
-    rows = [r for r in _last_row_per_version(book) if r.device_ok or r.scope is None]
-    entries = [f"CASE WHEN {r.in_scope_sql()} THEN named_struct('rule_id', {sql_string(r.rule_id)}, "
-               f"'version', CAST({r.version} AS BIGINT)) END" for r in rows]
-    return (uplinks.selectExpr("ingest_id", f"explode(filter(array({', '.join(entries)}), x -> x IS NOT NULL)) AS s")
-            .groupBy("s.rule_id", "s.version").agg(F.count_distinct("ingest_id").alias("in_scope")))
+    rows = [r for r in book.rows if r.device_ok]
+    if not rows:
+        return spark.createDataFrame([], "rule_id STRING, version BIGINT, in_scope BIGINT")
+    entries = [f"named_struct('rule_id', {sql_string(r.rule_id)}, 'version', CAST({r.version} AS BIGINT), "
+               f"'from_ms', CAST({r.from_ms} AS BIGINT), 'in_scope', count_if({r.in_scope_sql()}))" for r in rows]
+    counts = once_per(uplinks, "ingest_id").selectExpr(f"inline(array({', '.join(entries)}))")
+    return (counts.groupBy("rule_id", "version").agg(F.max(F.struct("from_ms", "in_scope")).alias("last"))
+            .select("rule_id", "version", "last.in_scope"))
 
 
 def grouping_key_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -101,8 +97,8 @@ def grouping_key_labels(spark: SparkSession, root: str) -> DataFrame:
     uplinks, _, book = _inputs(spark, root)
     defs = sorted({tuple(r.key_exprs) for r in book.valid("condition")})
     entries = [f"named_struct('key_def', {sql_string(';'.join(d))}, 'label', {key_label_sql(list(d))})" for d in defs]
-    return (uplinks.selectExpr("ingest_id", f"explode(array({', '.join(entries)})) AS k")
-            .groupBy("k.key_def", "k.label").agg(F.count_distinct("ingest_id").alias("events")))
+    return (once_per(uplinks, "ingest_id").selectExpr(f"explode(array({', '.join(entries)})) AS k")
+            .groupBy("k.key_def", "k.label").agg(F.count(F.lit(1)).alias("events")))
 
 
 def predicate_key_filter(spark: SparkSession, root: str) -> DataFrame:
@@ -110,17 +106,14 @@ def predicate_key_filter(spark: SparkSession, root: str) -> DataFrame:
     uplinks, _, book = _inputs(spark, root)
     chosen: dict = {}
     for r in sorted(book.rows, key=lambda r: (r.from_ms, r.row_key)):
-        if r.valid and r.route == "condition" and r.bool_keys:
+        if r.valid and r.bool_keys:
             chosen[(r.rule_id, r.version)] = r
     rows = [chosen[k] for k in sorted(chosen)]
     entries = [f"named_struct('rule_id', {sql_string(r.rule_id)}, 'version', CAST({r.version} AS BIGINT), "
-               f"'kept', {r.keys_pass_sql()})" for r in rows]
+               f"'kept', count_if({r.keys_pass_sql()}), 'dropped', count_if(NOT coalesce({r.keys_pass_sql()}, false)))" for r in rows]
     if not entries:
         return spark.createDataFrame([], "rule_id STRING, version BIGINT, kept BIGINT, dropped BIGINT")
-    return (uplinks.selectExpr("ingest_id", f"explode(array({', '.join(entries)})) AS k")
-            .groupBy("k.rule_id", "k.version")
-            .agg(F.count_distinct(F.when(F.col("k.kept"), F.col("ingest_id"))).alias("kept"),
-                 F.count_distinct(F.when(~F.col("k.kept"), F.col("ingest_id"))).alias("dropped")))
+    return once_per(uplinks, "ingest_id").selectExpr(f"inline(array({', '.join(entries)}))")
 
 
 def rule_fan_out(spark: SparkSession, root: str) -> DataFrame:

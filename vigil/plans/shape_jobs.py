@@ -24,7 +24,7 @@ def shape_rule_alerts(events: DataFrame, rules=SHAPE_RULES) -> DataFrame:
     for rule_id, keys, window, _ in rules:
         test = " AND ".join(f"coalesce(({k}), false)" for k in keys)
         entries.append(f"CASE WHEN {test} THEN {rule_id} END")
-    staged = (events.withColumn("__eid", F.col("batch_id") * F.lit(1 << 20) + F.col("pos"))
+    staged = (events.withColumn("__eid", F.col("batch_id") * F.lit(1 << 31) + F.col("pos"))
               .selectExpr("*", f"explode(filter(array({', '.join(entries)}), x -> x IS NOT NULL)) AS rule_id"))
     reach = max(w for _, _, w, _ in rules)
     # Frames differ per rule, so each rule's frame is computed and then picked by rule id.

@@ -128,14 +128,16 @@ def reading_paths(messages: DataFrame) -> DataFrame:
 
 
 def decode_changes(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Change events: event time from epoch seconds, bot flag, site; raw text kept."""
+    """Change events: event time from epoch seconds, bot flag, site (JSON text only); raw text kept."""
+    site = F.try_variant_get(F.try_parse_json(F.col(value)), "$.server_name", "variant")
+    site_is_text = F.coalesce(F.schema_of_variant(site) == "STRING", F.lit(True))
     j = F.from_json(F.col(value), CHANGE_TEXT_SCHEMA)
     secs = strict_int_text(j["timestamp"])
     good = F.coalesce(is_json_object(F.col(value)) & secs.isNotNull(), F.lit(False))
     return messages.select(
         "msg_id", F.col("kafka_ts").alias("arrival"), good.alias("good"),
         F.when(good, F.timestamp_seconds(secs)).alias("event_ts"),
-        F.when(good, j["bot"]).alias("bot"), F.when(good, j["server_name"]).alias("server_name"),
+        F.when(good, j["bot"]).alias("bot"), F.when(good & site_is_text, j["server_name"]).alias("server_name"),
         F.col(value).alias("raw"))
 
 

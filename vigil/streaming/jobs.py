@@ -20,17 +20,15 @@ from vigil.operators.rule_engine import fan_out_populations, populations
 from vigil.operators.rules import RuleBook
 from vigil.operators.sequence import with_next_time, with_prev_value, with_running_max_before
 from vigil.sources import decode
+from vigil.sources.tables import read_if_there
 
 LATENESS_MS = 300_000
 
 
 def batch_written(spark: SparkSession, path: str, batch_id: int) -> bool:
     """Whether a committed write for this batch id already exists under `path`."""
-    try:
-        table = spark.read.parquet(path)
-    except Exception:
-        return False
-    return table.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    table = read_if_there(spark, path)
+    return table is not None and not table.where(F.col("batch_id") == batch_id).isEmpty()
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
@@ -50,9 +48,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
 
 def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of a batch-partitioned sink (markers removed)."""
-    try:
-        table = spark.read.parquet(path)
-    except Exception:
+    table = read_if_there(spark, path)
+    if table is None:
         return spark.createDataFrame([], schema + ", batch_id BIGINT")
     return table.where(~F.col("__batch_marker")).drop("__batch_marker")
 
@@ -79,11 +76,21 @@ class IngestPaths:
 
 
 def ingest_uplinks(messages: DataFrame, paths: IngestPaths, trigger: dict | None = None, wait: bool = True):
-    """Typed landing of raw uplink messages; bad messages are quarantined with raw text and reason."""
-    deduped = messages.withWatermark("kafka_ts", "10 minutes").dropDuplicatesWithinWatermark(["msg_id"])
+    """Typed landing of raw uplink messages; bad messages are quarantined with raw text and reason.
 
+    A message lands once, however late it comes: copies carry the same arrival time, so a batch is
+    compared with what earlier batches have stored for its range of arrival times.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode.decode_uplinks(batch).persist()
+        spark = batch.sparkSession
+        new = batch.dropDuplicates(["msg_id"])
+        span = batch.agg(F.min("kafka_ts").alias("first"), F.max("kafka_ts").alias("last")).first()
+        for path in (paths.landed, paths.quarantine):
+            stored = read_if_there(spark, path)
+            if stored is not None and span.first is not None:
+                seen = stored.where((F.col("batch_id") < batch_id) & F.col("kafka_ts").between(F.lit(span.first), F.lit(span.last)))
+                new = new.join(seen.select("msg_id"), "msg_id", "left_anti")
+        decoded = decode.decode_uplinks(new).persist()
         landed = decoded.where("good").withColumn("event_date", F.to_date(F.timestamp_millis("received_at")))
         write_batch(landed.drop("value", "good"), paths.landed, batch_id, ["event_date"])
         bad = decoded.where("NOT good").select(
@@ -93,7 +100,7 @@ def ingest_uplinks(messages: DataFrame, paths: IngestPaths, trigger: dict | None
         write_batch(bad, paths.quarantine, batch_id)
         decoded.unpersist()
 
-    return run(deduped.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint), trigger, wait)
+    return run(messages.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint), trigger, wait)
 
 
 def ingest_status(spark: SparkSession, paths: IngestPaths) -> DataFrame:
@@ -162,7 +169,7 @@ def final_means(spark: SparkSession, sink_path: str) -> DataFrame:
     agg = parts.groupBy("window_end").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     return agg.where("n > 0").select("window_end", F.col("n").cast("long").alias("n"),
                                      (F.col("s") / F.col("n")).alias("mean_value"),
-                                     F.expr("CAST(s AS BIGINT) div n").alias("int_mean"))
+                                     F.expr("try_cast(s AS BIGINT) div n").alias("int_mean"))
 
 
 # -- rule alerts ------------------------------------------------------------------------------
@@ -177,9 +184,8 @@ class AlertPaths:
 
 def _latest_state(spark: SparkSession, state_path: str, before: int, schema) -> tuple[DataFrame, int | None]:
     """History and clock written by the last committed batch before `before`."""
-    try:
-        table = spark.read.parquet(state_path)
-    except Exception:
+    table = read_if_there(spark, state_path)
+    if table is None:
         return spark.createDataFrame([], schema), None
     last = table.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
     if last is None:
@@ -276,10 +282,7 @@ def drain_rule_alerts(spark: SparkSession, schema, sink, paths: AlertPaths) -> N
 
     Runs the batch step once more with no new rows and the final flag, under the next batch id.
     """
-    try:
-        last = spark.read.parquet(paths.state).agg(F.max("batch_id")).first()[0]
-    except Exception:
-        last = None
+    last = last_batch(spark, paths.state)
     if last is None:
         return
     sink(spark.createDataFrame([], schema), int(last) + 1, final=True)
@@ -309,9 +312,8 @@ def split_late(batch: DataFrame, clock: int | None, t: str = "received_at", orde
 def read_state(spark: SparkSession, path: str, before: int, schema: str) -> tuple[DataFrame, int | None]:
     """Rows and clock of the last committed state before batch `before` (empty at the start)."""
     empty = spark.createDataFrame([], schema)
-    try:
-        table = spark.read.parquet(path)
-    except Exception:
+    table = read_if_there(spark, path)
+    if table is None:
         return empty, None
     last = table.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
     if last is None:
@@ -329,10 +331,8 @@ def write_state(rows: DataFrame, path: str, batch_id: int, clock: int | None) ->
 
 
 def last_batch(spark: SparkSession, path: str) -> int | None:
-    try:
-        return spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
-    except Exception:
-        return None
+    table = read_if_there(spark, path)
+    return None if table is None else table.agg(F.max("batch_id")).first()[0]
 
 
 # -- inactivity --------------------------------------------------------------------------------
