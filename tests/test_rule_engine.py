@@ -110,3 +110,12 @@ def test_inactivity_gaps_strictly_greater(spark, data_root):
     got = sorted((r["ingest_id"], r["alert_ms"] - T0) for r in
                  rule_engine.inactivity_alerts(up, book, as_of_ms=T0 + ms(200)).collect())
     assert got == [(2, 120000), (3, 181000)]
+
+
+def test_a_measure_that_takes_no_frame_stops_only_its_own_rule(spark, data_root):
+    ev = [dict(ingest_id=i, devEUI="a", fPort=i, fCnt=2 * i, received_at=T0 + i) for i in range(1, 4)]
+    rule = lambda name, measure: dict(rule_id=name, window_ms=1000, measures={"m": measure}, condition="m IS NOT NULL")
+    book, cand = _alerts(spark, data_root, ev, [
+        rule("count", "count(*)"), rule("slope", "regr_slope(fCnt, fPort)"), rule("histogram", "histogram_numeric(fPort, 3)")])
+    assert {r.rule_id for r in book.rows if not r.valid} == {"histogram"}
+    assert {(r["rule_id"], r["ingest_id"]) for r in cand.where("cond").collect()} == {("count", 1), ("count", 2), ("count", 3), ("slope", 2), ("slope", 3)}

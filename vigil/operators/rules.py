@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from vigil.functions.expressions import (analysed_types, bind_names, frame_aggregates, key_label_sql,
+from vigil.functions.expressions import (analysed_types, bind_names, frame_aggregates, key_label_sql, quote_ident,
                                          safe_expr, split_placeholders, sql_string_list)
 
 ROUTES = ("condition", "unreachable")
@@ -225,8 +225,10 @@ class RuleBook:
         plain_types = typed(probe, plain)
         measure_texts = {m for row in self.rows for m in row.measures.values()}
         as_aggregate = typed(probe, measure_texts, aggregate=True)
+        # Beside a plain column, as when it runs: an aggregate that gets no frame does not resolve here.
+        beside = quote_ident(probe.columns[0])
         measure_types = typed(probe, {m for m in measure_texts if as_aggregate.get(m) is not None},
-                              lambda m: frame_aggregates(m, SINGLE_ROW_FRAME))
+                              lambda m: f"named_struct('row', {beside}, 'value', {frame_aggregates(m, SINGLE_ROW_FRAME)}).value")
 
         # Pass 2: conditions and placeholders, grouped by the measure types they see.
         pending: dict[tuple, set] = {}

@@ -45,6 +45,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and (sc.master.startswith("local-cluster") or not sc.master.startswith("local")):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="vigil-ckpt-"))
     return sc.getCheckpointDir()
 
