@@ -126,6 +126,21 @@ def test_repeated_passages_go_and_one_copy_stays(spark):
         assert (rows[i].removed_bytes > 0) == (i % 3 > 0)
 
 
+def test_passages_of_51_words_go_whole(spark):
+    texts, want = [], []
+    for seed in range(2000):
+        rng = random.Random(seed)
+        passage = sentence(rng, 51)
+        for copy in range(2):
+            before, after = f"{sentence(rng, rng.randint(0, 40))} from{seed}-{copy}".strip(), f"to{seed}-{copy} {sentence(rng, rng.randint(0, 40))}"
+            texts.append(f"{before} {passage} {after}")
+            want.append(f"{before} {after}" if copy else texts[-1])
+    texts += [texts[0], passage]  # an entire document again, and a passage alone
+    want += ["", ""]
+    found = {row.doc_id: row.text for row in remove_repeated_passages(frame(spark, texts)).collect()}
+    assert [i for i, text in enumerate(want) if found[i] != text] == []
+
+
 def test_licences_are_known_in_other_dress(spark):
     mit = LICENCES["MIT"]
     texts = [mit, "Copyright (c) 2020 Some One\n\n" + mit.upper(), mit.replace("sublicense", "sub-licence").replace("\n", " \r\n"),
