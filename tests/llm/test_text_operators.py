@@ -2,6 +2,7 @@
 
 import os
 import random
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -149,6 +150,18 @@ def test_licences_are_known_in_other_dress(spark):
     assert found == {0: ("MIT", False), 1: ("MIT", False), 2: ("MIT", False), 3: (None, False), **{i: (None, True) for i in range(4, 8)}}
 
 
+def test_licences_are_known_at_any_line_width(spark):
+    texts, want = [], []
+    for name, text in LICENCES.items():
+        for notice in ("", "Copyright (c) 2020 Some One\n", "Copyright 2019-2021, Some One and\nOthers. All rights reserved.\n", "© 2020 Some One\n(c) 2021 Other\n"):
+            for width in (*range(30, 100, 3 if len(text) < 5000 else 30), 10**6):
+                texts.append(textwrap.fill(notice + text, width, break_long_words=False))
+                texts.append(notice + textwrap.fill(text, width, break_long_words=False))
+                want += [name, name]
+    found = {row.doc_id: row.licence for row in recognise_licences(frame(spark, texts), known_licences(spark)).collect()}
+    assert [(name, texts[i][:300]) for i, name in enumerate(want) if found[i] != name][:5] == []
+
+
 def test_toxicity_is_learned_from_other_documents(spark):
     rng = random.Random(7)
     docs, labels = [(-1, None), (-2, "")], [(-1, None), (-2, 0)]

@@ -14,17 +14,46 @@ SPELLINGS = {
 }
 
 
+# First words of licences and of the notices that they propose: where a copyright notice before them ends.
+OPENINGS = (
+    "permission is hereby granted", "permission to use copy modify", "redistribution and use in source and binary forms",
+    "this software is provided as is without any express", "apache license version", "licensed under the apache license",
+    "gnu general public license version", "gnu lesser general public license version", "gnu library general public license version",
+    "this program is free software", "this library is free software", "mozilla public license version",
+    "gnu free documentation license version", "creative commons legal code", "the artistic license preamble",
+    "this is free and unencumbered software", "everyone is permitted to copy and distribute verbatim copies",
+)
+OPENING = "(?:" + "|".join(OPENINGS) + r")\b"
+# Headings are left out: licences are published with different ones, or with none.
+HEADING = (r"(?:boost software license version 1 0 august 17th 2003 |(?:(?:the|mit|expat|x11|isc|zlib|bsd|0bsd|new|modified|revised|simplified|free|zero|"
+           r"2|3|two|three|clause|license|licence) ){1,9}+)")
+START = rf"\b{HEADING}?{OPENING}"
+OPENING_IN_TEXT = r"\b" + OPENING.replace(" ", r"[^\p{L}\p{N}]++")
+# A line that is a notice, of some 300 characters at most: "copyright" or its sign, then a sign, a year or a place for one.
+NOTICE = r"[^\p{L}\p{N}(©\n]*(?:copyright[ \t]*(?:\(c\)|©|[\[<{]?(?:\d{4}|yyyy|year))|(?:\(c\)|©)[ \t]*(?:copyright|\d{4}))[^\n]{0,300}+"
+# Words that follow "copyright" within licences, not in notices.
+WITHIN = "notice|notices|holder|holders|license|licenses|law|laws|statement|statements|interest|interests|disclaimer|and|or|on|in|to|is|as|the above"
+
+
 def canonical_text(text: Column) -> Column:
-    """Lower case, no copyright lines, words parted by single blanks and in one spelling each.
+    """Lower case, no copyright notices or headings, words parted by single blanks and in one spelling each.
 
-    A copyright line is one that begins with "copyright" or "(c)", after any comment signs, or says
-    "all rights reserved".
+    A notice before a licence ends where the licence begins, also within a line.  Other notices are lines at the
+    end of the text and, in texts without the first words of a licence, at its beginning, and lines that say "all
+    rights reserved".  Line breaks within a licence make no difference.
     """
-    own = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}(©]*(?:copyright|\(c\)|©)[^\n]*$|^[^\n]{0,200}all rights reserved[^\n]*$", " ")
+    own = F.lower(text)
+    lines = F.regexp_replace(own, rf"\A(?:\s*+{NOTICE}(?:\n|\z)){{1,100}}|(?m:^[^\n]{{0,200}}all rights reserved[^\n]*$)", " ")
+    own = F.when(own.rlike(OPENING_IN_TEXT), own).otherwise(lines)
+    own = F.regexp_replace(own, rf"(?:\n{NOTICE}\s*+){{1,100}}\z", " ")
+    own = F.regexp_replace(own, r"\(c\)|©", " copyright ")
     own = F.concat(F.lit(" "), F.regexp_replace(own, r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
     for spelling, common in SPELLINGS.items():
         own = F.replace(own, F.lit(f" {spelling.replace(' ', '  ')} "), F.lit(f" {common.replace(' ', '  ')} "))
-    return F.trim(F.replace(own, F.lit("  "), F.lit(" ")))
+    own = F.trim(F.replace(own, F.lit("  "), F.lit(" ")))
+    notice = rf"\b{HEADING}?copyright (?!(?:{WITHIN})\b)(?:[^ ]++ ){{0,100}}?(?={START})"
+    holder = r"(?<=\bneither the name of )(?:[^ ]++ ){1,20}?(?=nor the names of)"
+    return F.regexp_replace(own, rf"{notice}|\b{HEADING}(?={OPENING})|{holder}", "")
 
 
 def text_digest(text: Column) -> Column:
