@@ -162,6 +162,17 @@ def test_licences_are_known_at_any_line_width(spark):
     assert [(name, texts[i][:300]) for i, name in enumerate(want) if found[i] != name][:5] == []
 
 
+def test_common_licences_are_known_under_usual_headings(spark):
+    headings = {"MIT": ["", "The MIT License (MIT)", "Expat License"], "ISC": ["", "The ISC License"], "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"],
+                "BSD-3-Clause": ["", "The 3-Clause BSD License", "New BSD License"], "BSD-2-Clause": ["", "BSD 2-Clause License"], "Zlib": ["zlib License"]}
+    texts = [(name, f"{heading}\n\nCopyright (c) 2020, Some One\n\n{LICENCES[name].removeprefix(name + ' License')}") for name, own in headings.items() for heading in own]
+    texts += [(name, LICENCES[name]) for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "BSL-1.0", "Unlicense", "CC0-1.0")]
+    texts.append(("BSD-3-Clause", LICENCES["BSD-3-Clause"].replace("copyright holder nor", "Some One, Inc. nor")))
+    texts.append(("Apache-2.0", LICENCES["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Some One")))
+    found = {row.doc_id: row.licence for row in recognise_licences(frame(spark, [text for _, text in texts]), known_licences(spark)).collect()}
+    assert [(name, found[i]) for i, (name, _) in enumerate(texts) if found[i] != name] == []
+
+
 def test_toxicity_is_learned_from_other_documents(spark):
     rng = random.Random(7)
     docs, labels = [(-1, None), (-2, "")], [(-1, None), (-2, 0)]

@@ -1,7 +1,9 @@
-"""Full texts of some short public licences, as they are published, without their copyright lines."""
+"""Full texts of common public licences, as they are published; the longer ones are in `licence_files`."""
 
 from __future__ import annotations
 
+import pkgutil
+
 from pyspark.sql import DataFrame, SparkSession
 
 WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES
@@ -45,6 +47,13 @@ purpose with or without fee is hereby granted.
 {WARRANTY}""",
 }
 
+FILES = (
+    "Apache-2.0", "Artistic-1.0-Perl", "BSD-2-Clause", "BSD-3-Clause", "BSD-3-Clause-UC", "BSL-1.0",
+    "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0",
+    "MPL-1.1", "MPL-2.0", "Unlicense", "Zlib",
+)
+LICENCES |= {name: pkgutil.get_data("vigil.llm", f"licence_files/{name}.txt").decode() for name in FILES}
+
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The licences above: `licence` and `text`."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ OPENINGS = (
     "this is free and unencumbered software", "everyone is permitted to copy and distribute verbatim copies",
 )
 OPENING = "(?:" + "|".join(OPENINGS) + r")\b"
+# Each of these first words has one of these in it; texts without any are not searched.
+TELLING = ("permission", "redistribution", "software", "apache", "gnu", "mozilla", "creative", "artistic", "verbatim", "unencumbered")
 # Headings are left out: licences are published with different ones, or with none.
 HEADING = (r"(?:boost software license version 1 0 august 17th 2003 |(?:(?:the|mit|expat|x11|isc|zlib|bsd|0bsd|new|modified|revised|simplified|free|zero|"
            r"2|3|two|three|clause|license|licence) ){1,9}+)")
@@ -35,6 +40,11 @@ NOTICE = r"[^\p{L}\p{N}(©\n]*(?:copyright[ \t]*(?:\(c\)|©|[\[<{]?(?:\d{4}|yyyy
 WITHIN = "notice|notices|holder|holders|license|licenses|law|laws|statement|statements|interest|interests|disclaimer|and|or|on|in|to|is|as|the above"
 
 
+def _may_begin(text: Column) -> Column:
+    """Whether first words of a licence can be in the text."""
+    return reduce(or_, (F.contains(text, F.lit(word)) for word in TELLING))
+
+
 def canonical_text(text: Column) -> Column:
     """Lower case, no copyright notices or headings, words parted by single blanks and in one spelling each.
 
@@ -44,7 +54,7 @@ def canonical_text(text: Column) -> Column:
     """
     own = F.lower(text)
     lines = F.regexp_replace(own, rf"\A(?:\s*+{NOTICE}(?:\n|\z)){{1,100}}|(?m:^[^\n]{{0,200}}all rights reserved[^\n]*$)", " ")
-    own = F.when(own.rlike(OPENING_IN_TEXT), own).otherwise(lines)
+    own = F.when(_may_begin(own) & own.rlike(OPENING_IN_TEXT), own).otherwise(lines)
     own = F.regexp_replace(own, rf"(?:\n{NOTICE}\s*+){{1,100}}\z", " ")
     own = F.regexp_replace(own, r"\(c\)|©", " copyright ")
     own = F.concat(F.lit(" "), F.regexp_replace(own, r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
@@ -53,7 +63,9 @@ def canonical_text(text: Column) -> Column:
     own = F.trim(F.replace(own, F.lit("  "), F.lit(" ")))
     notice = rf"\b{HEADING}?copyright (?!(?:{WITHIN})\b)(?:[^ ]++ ){{0,100}}?(?={START})"
     holder = r"(?<=\bneither the name of )(?:[^ ]++ ){1,20}?(?=nor the names of)"
-    return F.regexp_replace(own, rf"{notice}|\b{HEADING}(?={OPENING})|{holder}", "")
+    unwanted = rf"{notice}|\b{HEADING}(?={OPENING})|{holder}"
+    # An array of one text, so that the text is computed once.
+    return F.transform(F.array(own), lambda text: F.when(_may_begin(text), F.regexp_replace(text, unwanted, "")).otherwise(text))[0]
 
 
 def text_digest(text: Column) -> Column:
