@@ -5,14 +5,17 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.llm import shards
 from vigil.llm.byte_bpe import encode_texts
+from vigil.llm.centroid_clusters import cluster_vectors
 from vigil.llm.decontaminate import find_benchmark_text, is_contaminated
 from vigil.llm.near_duplicates import near_duplicates
+from vigil.llm.near_vectors import near_vectors
 from vigil.llm.repeated_passages import remove_repeated_passages
+from vigil.llm.scratch import written
 from vigil.llm.token_counts import count_tokens
 from vigil.llm.top_k import top_inner_products, whole_components
 from vigil.llm.toxicity import fit_toxicity, held_out, score_toxicity
@@ -70,6 +73,22 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_inner_products(vectors, F.col("vec_id") % 20 == 0)
 
 
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding of 64 components after three rounds, with 16 centroids, and how far off its vectors lie."""
+    vectors = read_table(spark, folder, "embeddings").where(F.size("embedding") == 64).select("vec_id", whole_components(F.col("embedding")).alias("vector"))
+    found = written(cluster_vectors(vectors), "clusters")
+    # One row for each of the 16 centroids.
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    return found.join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between embeddings of one label at a cosine of 0.93 or more, their groups, and the one of each group to keep."""
+    return near_vectors(read_table(spark, folder, "embeddings")).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, less the passages that an earlier document or place has too."""
     return remove_repeated_passages(read_table(spark, folder, "documents"))
