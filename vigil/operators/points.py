@@ -7,10 +7,13 @@ long_value, double_value, bool_value, batch_id, written_at); one value column is
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.sources.tables import read_if_there
+from vigil.sources.whole_writes import add_whole
 
 POINT_COLUMNS = ["measurement", "time", "tags", "field", "string_value", "long_value",
                  "double_value", "bool_value"]
@@ -98,8 +101,11 @@ def latest_points(points: DataFrame) -> DataFrame:
 
 
 def store_contents(points: DataFrame) -> DataFrame:
-    """What a point store holds per (measurement, UTC day): number of point identities."""
-    stored = latest_points(points)
+    """What a point store holds per (measurement, UTC day): number of point identities.
+
+    An identity is a measurement, time, list of tags and field; a tag without a value differs from an empty one.
+    """
+    stored = points.select("measurement", effective_time(points).alias("time"), "tags", "field").distinct()
     return (stored.groupBy("measurement", F.to_date("time").alias("day"))
             .agg(F.count(F.lit(1)).alias("points")))
 
@@ -110,7 +116,8 @@ def write_point_store(points: DataFrame, path: str, writer: str = "") -> bool:
     The store is append-only: a point identity may hold several rows, and readers keep the
     winning one (later batch, then later write, then the greatest value), which is an upsert
     by identity.  A batch id that `writer` (the job's name) has stored already is left out, so
-    writing it again changes nothing; other batches are written.  Returns whether any was.
+    writing it again changes nothing; other batches are written, all of them or, when the write
+    fails, none.  Returns whether any was.
     """
     incoming = (points.withColumn("time", effective_time(points)).withColumn("day", F.to_date("time"))
                 .withColumn("writer", F.lit(writer)))
@@ -120,13 +127,12 @@ def write_point_store(points: DataFrame, path: str, writer: str = "") -> bool:
         incoming = incoming.join(batches, "batch_id", "left_anti")
     if incoming.isEmpty():
         return False
-    incoming.write.mode("append").partitionBy("measurement", "day").parquet(path)
-    return True
+    return add_whole(incoming, path, f"write_id={uuid.uuid4().hex}", ["measurement", "day"])
 
 
 def read_point_store(spark, path: str) -> DataFrame:
     """The stored value of every point identity in a point store."""
-    return latest_points(spark.read.parquet(path).drop("day", "writer"))
+    return latest_points(spark.read.parquet(path).drop("day", "writer", "write_id"))
 
 
 def points_range(points: DataFrame, measurement: str = "alarm", start=None, stop=None) -> DataFrame:

@@ -245,19 +245,21 @@ def condition_tally(events: DataFrame, book: RuleBook, bucket_ms: int = DEFAULT_
         F.count_if(F.col("cond").isNull()).alias("n_null"))
 
 
-def inactivity_candidates(events: DataFrame, book: RuleBook) -> DataFrame:
-    """Per unreachable rule id: the events it watches, once each, with label and timeout."""
+def inactivity_candidates(events: DataFrame, book: RuleBook, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per unreachable rule id: the events it watches, with label and timeout, and the event's columns named by `keep`.
+
+    Copies of an event are kept; rows without an event id are nobody's.
+    """
     rows = book.valid("unreachable")
     entries = []
     for r in rows:
         entries.append(
-            f"CASE WHEN {r.in_force_sql(T)} AND {r.wants_sql()} THEN named_struct("
+            f"CASE WHEN {ID} IS NOT NULL AND {r.in_force_sql(T)} AND {r.wants_sql()} THEN named_struct("
             f"'rule_id', {sql_string(r.rule_id)}, 'version', CAST({r.version} AS BIGINT), "
             f"'key', {r.label_sql()}, 'timeout_ms', CAST({r.timeout_ms} AS BIGINT), "
             f"'detail', {render_template_sql(r.detail, [])}) END")
-    return (events.selectExpr(ID, T, f"explode(array({', '.join(entries)})) AS e").where("e IS NOT NULL")
-            .selectExpr(ID, T, "e.*")
-            .dropDuplicates(["rule_id", ID]))
+    return (events.selectExpr(ID, T, *keep, f"explode(array({', '.join(entries)})) AS e").where("e IS NOT NULL")
+            .selectExpr(ID, T, *keep, "e.*"))
 
 
 def inactivity_alerts(events: DataFrame, book: RuleBook, as_of_ms: int | Column | None = None,
@@ -271,7 +273,7 @@ def inactivity_alerts(events: DataFrame, book: RuleBook, as_of_ms: int | Column
     schema = "rule_id STRING, version BIGINT, key STRING, ingest_id BIGINT, alert_ms BIGINT, detail STRING"
     if not book.valid("unreachable"):
         return events.sparkSession.createDataFrame([], schema)
-    fanned = inactivity_candidates(events, book)
+    fanned = inactivity_candidates(events, book).dropDuplicates(["rule_id", ID])
     if as_of_ms is None:
         as_of = F.lit(events.agg(F.max(T)).first()[0])
     else:

@@ -18,6 +18,8 @@ from vigil.functions.expressions import (analysed_types, bind_names, frame_aggre
                                          safe_expr, split_placeholders, sql_string_list)
 
 ROUTES = ("condition", "unreachable")
+# Why a rule cannot run, in the order in which it is looked at.
+REASONS = ("kind", "frame", "timeout", "expression", "detail")
 SINGLE_ROW_FRAME = "OVER (PARTITION BY 1 ORDER BY 1 ROWS BETWEEN CURRENT ROW AND CURRENT ROW)"
 NEVER_MS = 2**62
 
@@ -290,9 +292,9 @@ class RuleBook:
         return [r for r in self.rows if not r.valid]
 
     def rejected_frame(self, spark) -> DataFrame:
-        """Rejected rows as a table: (rule_id, version, reason), one row per (rule_id, version)."""
+        """Rejected rows as a table: (rule_id, version, reason), one row per (rule_id, version) with the first of its reasons."""
         seen: dict[tuple, str] = {}
-        for r in sorted(self.rejected(), key=lambda r: (r.from_ms, r.row_key)):
+        for r in sorted(self.rejected(), key=lambda r: REASONS.index(r.reason)):
             seen.setdefault((r.rule_id, r.version), r.reason)
         data = [(k[0], k[1], v) for k, v in sorted(seen.items())]
         return spark.createDataFrame(data, "rule_id STRING, version BIGINT, reason STRING")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import points as pts
+from vigil.session import scratch_path
 from vigil.sources.tables import read_table
 
 DASHBOARD_MEASUREMENTS = ("top_site", "change_rate", "change_total")
@@ -21,8 +24,14 @@ def export_line_protocol(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_points_store(spark: SparkSession, root: str) -> DataFrame:
-    """Point identities a store holds per measurement and day after writing every point."""
-    return pts.store_contents(_points(spark, root))
+    """Point identities that a new store holds per measurement and day after every point was written to it.
+
+    The store is made in the shared checkpoint folder; a lasting one is written by `vigil.plans.runner`.
+    """
+    store = scratch_path(spark, f"points-{uuid.uuid4().hex}")
+    pts.write_point_store(_points(spark, root), store)
+    stored = spark.read.schema(_points(spark, root).schema).parquet(store)
+    return pts.store_contents(stored)
 
 
 def latest_points(spark: SparkSession, root: str) -> DataFrame:

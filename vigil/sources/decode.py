@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from vigil.functions.parsing import decimal_text, strict_int_text
 
-# The uplink message as read off the broker: scalars as text, readings as a text map.
+# The uplink message as read off the broker: numbers as text, readings as a text map, and texts as
+# they come, so that a number in place of a text can be told from one.
 UPLINK_TEXT_SCHEMA = (
-    "applicationID STRING, applicationName STRING, deviceName STRING, devEUI STRING, "
+    "applicationID VARIANT, applicationName VARIANT, deviceName VARIANT, devEUI VARIANT, "
     "rxInfo ARRAY<STRUCT<gatewayID: STRING, uplinkID: STRING, name: STRING, rssi: STRING, "
     "loRaSNR: STRING, location: STRUCT<latitude: STRING, longitude: STRING, altitude: STRING>>>, "
-    "txInfo STRUCT<frequency: STRING, dr: STRING>, adr BOOLEAN, fCnt STRING, fPort STRING, data STRING, "
-    "object MAP<STRING, STRING>, id STRING, name STRING, type STRING, model STRING, received_at STRING")
+    "txInfo STRUCT<frequency: STRING, dr: STRING>, adr BOOLEAN, fCnt STRING, fPort STRING, data VARIANT, "
+    "object MAP<STRING, STRING>, id VARIANT, name VARIANT, type VARIANT, model VARIANT, received_at STRING")
 
 CHANGE_TEXT_SCHEMA = "timestamp STRING, bot BOOLEAN, server_name STRING"
 
@@ -31,11 +32,24 @@ def is_json_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
+def _text_only(value: Column) -> Column:
+    """A variant's text, or null when it holds anything else."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def _last_values(readings: Column) -> Column:
+    """A map whose repeated keys keep their last value only."""
+    keys, values = F.reverse(F.map_keys(readings)), F.reverse(F.map_values(readings))
+    once = F.array_distinct(keys)
+    last = F.transform(once, lambda k: F.get(values, (F.array_position(keys, k) - 1).cast("int")))
+    return F.when(F.size(once) < F.size(keys), F.map_from_arrays(F.reverse(once), F.reverse(last))).otherwise(readings)
+
+
 def decode_uplinks(messages: DataFrame, value: str = "value") -> DataFrame:
     """Typed uplink records from JSON text; `good` marks messages with an integer received_at.
 
-    A repeated key keeps its last value; reading values keep their JSON text; bad messages
-    have every decoded column null.
+    A repeated key keeps its last value, also among the readings; reading values keep their JSON
+    text; a text field that holds another type is null; bad messages have every decoded column null.
     """
     j = F.from_json(F.col(value), UPLINK_TEXT_SCHEMA)
     received = strict_int_text(j["received_at"])
@@ -44,25 +58,24 @@ def decode_uplinks(messages: DataFrame, value: str = "value") -> DataFrame:
     def g(c: Column) -> Column:
         return F.when(good, c)
 
-    rx = j["rxInfo"]
+    def text(name: str) -> Column:
+        return g(_text_only(j[name])).alias(name)
+
+    def number(name: str) -> Column:
+        return g(strict_int_text(j[name]).cast("int")).alias(name)
+
+    rx, tx = j["rxInfo"], j["txInfo"]
     typed_rx = F.transform(rx, lambda e: F.struct(
         e["gatewayID"].alias("gatewayID"), e["uplinkID"].alias("uplinkID"), e["name"].alias("name"),
         strict_int_text(e["rssi"]).cast("int").alias("rssi"), decimal_text(e["loRaSNR"]).alias("loRaSNR"),
-        F.struct(e["location"]["latitude"].try_cast("double").alias("latitude"),
-                 e["location"]["longitude"].try_cast("double").alias("longitude"),
-                 e["location"]["altitude"].try_cast("double").alias("altitude")).alias("location")))
+        F.when(e["location"].isNotNull(), F.struct(*[e["location"][name].try_cast("double").alias(name)
+                                                     for name in ("latitude", "longitude", "altitude")])).alias("location")))
+    typed_tx = F.struct(*[strict_int_text(tx[name]).cast("int").alias(name) for name in ("frequency", "dr")])
     return messages.select(
-        "*", good.alias("good"),
-        g(j["devEUI"]).alias("devEUI"), g(j["deviceName"]).alias("deviceName"), g(j["id"]).alias("id"),
-        g(j["applicationID"]).alias("applicationID"), g(j["applicationName"]).alias("applicationName"),
-        g(strict_int_text(j["fCnt"]).cast("int")).alias("fCnt"),
-        g(strict_int_text(j["fPort"]).cast("int")).alias("fPort"),
-        g(received).alias("received_at"), g(F.size(rx)).alias("gateways"),
-        g(F.when(rx.isNotNull(), typed_rx)).alias("rxInfo"),
-        g(F.struct(strict_int_text(j["txInfo"]["frequency"]).cast("int").alias("frequency"),
-                   strict_int_text(j["txInfo"]["dr"]).cast("int").alias("dr"))).alias("txInfo"),
-        g(j["adr"]).alias("adr"), g(j["data"]).alias("data"), g(j["object"]).alias("object"),
-        g(j["name"]).alias("name"), g(j["type"]).alias("type"), g(j["model"]).alias("model"))
+        "*", good.alias("good"), text("devEUI"), text("deviceName"), text("id"), text("applicationID"), text("applicationName"),
+        number("fCnt"), number("fPort"), g(received).alias("received_at"), g(F.size(rx)).alias("gateways"),
+        g(F.when(rx.isNotNull(), typed_rx)).alias("rxInfo"), g(F.when(tx.isNotNull(), typed_tx)).alias("txInfo"),
+        g(j["adr"]).alias("adr"), text("data"), g(_last_values(j["object"])).alias("object"), text("name"), text("type"), text("model"))
 
 
 def uplink_decode_report(messages: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Streaming jobs.
 
-Sinks are Parquet tables partitioned by micro-batch id.  A batch is appended only if its
-partition is not there yet; Spark commits a write job as a whole, so a micro-batch replayed
-after a failure finds its own committed output and writes nothing: restarts from the
-checkpoint neither lose nor repeat rows, and nothing already written is ever removed.  Stateful de-duplication of replayed copies
-is Spark's own (`dropDuplicatesWithinWatermark`).
+Sinks are Parquet tables partitioned by micro-batch id.  A batch becomes visible as a whole, so a
+micro-batch replayed after a failure either finds its output and writes nothing, or writes all of it:
+restarts from the checkpoint neither lose nor repeat rows, and nothing already written is ever removed.
+Stateful de-duplication of replayed copies is Spark's own (`dropDuplicatesWithinWatermark`).
 """
 
 from __future__ import annotations
@@ -16,34 +15,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from vigil.operators import metrics, rule_engine
+from vigil.operators.points import write_point_store
+from vigil.operators.result_points import rule_alarm_points
 from vigil.operators.rule_engine import fan_out_populations, populations
 from vigil.operators.rules import RuleBook
-from vigil.operators.sequence import with_next_time, with_prev_value, with_running_max_before
+from vigil.operators.sequence import with_running_max_before
 from vigil.sources import decode
 from vigil.sources.tables import read_if_there
+from vigil.sources.whole_writes import add_whole
 
 LATENESS_MS = 300_000
 
 
-def batch_written(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """Whether a committed write for this batch id already exists under `path`."""
-    table = read_if_there(spark, path)
-    return table is not None and not table.where(F.col("batch_id") == batch_id).isEmpty()
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Idempotent write of one micro-batch's rows: appended once, skipped on a replay.
+    """Add one micro-batch's rows as a whole; nothing is written when the batch is there already.
 
-    Every write of a batch also records a marker row, so a batch with no output rows is
-    still known to be written.
+    Every batch also gets a marker row, so a batch with no output rows is still known to be written.
     """
-    spark = df.sparkSession
-    if batch_written(spark, path, batch_id):
-        return
-    marker = spark.createDataFrame([(True,)], "__batch_marker BOOLEAN")
+    marker = df.sparkSession.createDataFrame([(True,)], "__batch_marker BOOLEAN")
     rows = df.withColumn("__batch_marker", F.lit(False)).unionByName(marker, allowMissingColumns=True)
-    (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append")
-     .partitionBy(*(partition_by or []), "batch_id").parquet(path))
+    add_whole(rows, path, f"batch_id={batch_id}", partition_by)
 
 
 def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -54,6 +45,13 @@ def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return table.where(~F.col("__batch_marker")).drop("__batch_marker")
 
 
+def add_points(spark: SparkSession, table: str, batch_id: int, shape, store: str) -> None:
+    """Add what a batch has stored in `table` to a point store, once."""
+    stored = spark.read.parquet(table).where((F.col("batch_id") == batch_id) & ~F.col("__batch_marker")).drop("__batch_marker")
+    points = shape(stored).withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("written_at", F.current_timestamp())
+    write_point_store(points, store, table)
+
+
 def run(query_writer, trigger: dict | None = None, wait: bool = True):
     """Start a configured DataStreamWriter; by default wait until it has drained its input.
 
@@ -177,9 +175,9 @@ def final_means(spark: SparkSession, sink_path: str) -> DataFrame:
 @dataclass
 class AlertPaths:
     alerts: str
-    late: str
     state: str
     checkpoint: str
+    points: str | None = None  # a point store that gets the alerts as well
 
 
 def _latest_state(spark: SparkSession, state_path: str, before: int, schema) -> tuple[DataFrame, int | None]:
@@ -226,16 +224,13 @@ def _retain(book: RuleBook, rows: DataFrame, watermark: int, bucket_ms: int) ->
 def stream_rule_alerts(uplinks: DataFrame, rules: DataFrame, paths: AlertPaths,
                        trigger: dict | None = None, bucket_ms: int = 3_600_000,
                        live_rules: bool = False, wait: bool = True):
-    """Rule alerts over an uplink stream in landing order.
+    """Rule alerts over a stream of landed uplinks that are not late (`admission.timely_events`).
 
-    Each micro-batch: drop copies (stateful), set aside late rows (more than 300 s behind the
-    greatest received_at landed before them), add the rest to the retained history, evaluate
-    the events the watermark has passed (their frames can no longer change), emit their
-    alerts, and write the trimmed history for the next batch.  With `live_rules` the rule log
-    is re-read every batch, so new versions apply without a restart.
+    Each micro-batch: add its uplinks to the retained history, evaluate the events the
+    watermark has passed (their frames can no longer change), emit their alerts, and write the
+    trimmed history for the next batch.  With `live_rules` the rule log is re-read every batch,
+    so new versions apply without a restart.
     """
-    spark = uplinks.sparkSession
-    deduped = uplinks.withWatermark("ingested_at", "10 minutes").dropDuplicatesWithinWatermark(["ingest_id"])
     load_rules = rules if callable(rules) else (lambda: rules)
     fixed_book = None if live_rules else RuleBook.load(load_rules(), uplinks.limit(0))
     schema = uplinks.schema
@@ -244,26 +239,18 @@ def stream_rule_alerts(uplinks: DataFrame, rules: DataFrame, paths: AlertPaths,
     def sink(batch: DataFrame, batch_id: int, final: bool = False) -> None:
         # One rule snapshot per micro-batch: re-read the rule log when rules are live.
         book = fixed_book or RuleBook.load(load_rules(), batch.limit(0))
-        history, clock = _latest_state(spark, paths.state, batch_id, st_schema)
-        lm = F.unix_micros("ingested_at")
-        staged = batch.withColumn("__lm", lm)
-        seen = with_running_max_before(staged, "__lm", "ingest_id", "received_at", "__before", 3_600_000_000)
-        prior = F.lit(clock) if clock is not None else F.lit(None).cast("long")
-        seen = seen.withColumn("__wm", F.greatest(F.col("__before"), prior) - F.lit(LATENESS_MS)).persist()
-        late = seen.where(F.col("received_at") < F.col("__wm"))
-        write_batch(late.select("ingest_id", "received_at", F.col("__wm").alias("watermark_ms")), paths.late, batch_id)
-        fresh = seen.where(F.col("__wm").isNull() | (F.col("received_at") >= F.col("__wm"))).select(
-            *[F.col(f.name) for f in schema.fields]).withColumn("__done", F.lit(False))
-        batch_max = seen.agg(F.max("received_at")).first()[0]
-        new_clock = max([c for c in (clock, batch_max) if c is not None], default=None)
-        seen.unpersist()
-        everything = history.drop("__clock").unionByName(fresh).persist()
+        history, clock = _latest_state(batch.sparkSession, paths.state, batch_id, st_schema)
+        newest = batch.agg(F.max("received_at")).first()[0]
+        new_clock = max([c for c in (clock, newest) if c is not None], default=None)
+        everything = history.drop("__clock").unionByName(batch.withColumn("__done", F.lit(False))).persist()
         watermark = (new_clock - LATENESS_MS) if new_clock is not None else None
         ready = everything.where(~F.col("__done") & (F.lit(final) | (F.col("received_at") < F.lit(watermark))))
         held: list = []
         alerts = rule_engine.rule_alerts(everything.drop("__done"), book, bucket_ms, held=held)
         alerts = alerts.join(ready.select("ingest_id"), "ingest_id", "left_semi")
         write_batch(alerts, paths.alerts, batch_id)
+        if paths.points:
+            add_points(batch.sparkSession, paths.alerts, batch_id, rule_alarm_points, paths.points)
         for cached in held:
             cached.unpersist()
         marked = everything.join(ready.select("ingest_id").withColumn("__now", F.lit(True)), "ingest_id", "left") \
@@ -272,7 +259,7 @@ def stream_rule_alerts(uplinks: DataFrame, rules: DataFrame, paths: AlertPaths,
         write_batch(kept.withColumn("__clock", F.lit(new_clock).cast("long")), paths.state, batch_id)
         everything.unpersist()
 
-    writer = deduped.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint)
+    writer = uplinks.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint)
     q = run(writer, trigger, wait)
     return q, sink
 
@@ -335,102 +322,6 @@ def last_batch(spark: SparkSession, path: str) -> int | None:
     return None if table is None else table.agg(F.max("batch_id")).first()[0]
 
 
-# -- inactivity --------------------------------------------------------------------------------
-
-INACTIVE_STATE = ("rule_id STRING, version BIGINT, key STRING, ingest_id BIGINT, received_at BIGINT, "
-                  "timeout_ms BIGINT, detail STRING")
-
-
-def stream_inactivity_alerts(uplinks: DataFrame, rules: DataFrame, alerts_path: str, late_path: str,
-                             state_path: str, checkpoint: str, trigger: dict | None = None):
-    """Inactivity alerts on the uplink stream, each emitted once the event-time clock passes it.
-
-    An event's silence is decided once the watermark (clock minus the allowance) passes
-    event time + timeout: no later event that is not late can then fall inside the silence.
-    Undecided events are carried in the state; decided ones are dropped.
-    """
-    spark = uplinks.sparkSession
-    deduped = uplinks.withWatermark("ingested_at", "10 minutes").dropDuplicatesWithinWatermark(["ingest_id"])
-    book = RuleBook.load(rules, uplinks.limit(0))
-
-    def sink(batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        held, clock = read_state(spark, state_path, batch_id, INACTIVE_STATE)
-        late, fresh, new_clock = split_late(batch, clock)
-        write_batch(late.select("ingest_id", "received_at"), late_path, batch_id)
-        cand = rule_engine.inactivity_candidates(fresh, book) if book.valid("unreachable") else held.limit(0)
-        rows = held.unionByName(cand.select(*held.columns)).persist()
-        wm = (new_clock - LATENESS_MS) if new_clock is not None else None
-        nexted = with_next_time(rows, ["rule_id", "key"], "received_at", "ingest_id", "__next")
-        gap_end = F.coalesce(F.col("__next"), F.lit(wm))
-        decided = F.lit(final) | (F.col("received_at") + F.col("timeout_ms") < F.lit(wm))
-        fired = nexted.where(decided & ((gap_end - F.col("received_at")) > F.col("timeout_ms")))
-        write_batch(fired.select("rule_id", "version", "key", "ingest_id",
-                                 (F.col("received_at") + F.col("timeout_ms")).alias("alert_ms"), "detail"),
-                    alerts_path, batch_id)
-        write_state(nexted.where(~decided).select(*held.columns), state_path, batch_id, new_clock)
-        rows.unpersist()
-
-    q = run(deduped.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), trigger)
-    return q, sink
-
-
-# -- template alarms ------------------------------------------------------------------------------
-
-ALARM_STATE = ("kind STRING, device_id STRING, alert_name STRING, ingest_id BIGINT, received_at BIGINT, "
-               "result BOOLEAN, expression STRING, current_value STRING, emails STRING, phones STRING")
-
-
-def stream_alarm_transitions(uplinks: DataFrame, templates: DataFrame, transitions_path: str, late_path: str,
-                             state_path: str, checkpoint: str, trigger: dict | None = None):
-    """Raise/clear alarms on the uplink stream with one open flag per device and alert.
-
-    Results wait until the watermark passes them, then are applied in event-time order to the
-    stored flag; the state holds the flags (kind 'flag') and the waiting results (kind 'held').
-    """
-    from vigil.operators import templates as tpl
-    spark = uplinks.sparkSession
-    deduped = uplinks.withWatermark("ingested_at", "10 minutes").dropDuplicatesWithinWatermark(["ingest_id"])
-
-    def sink(batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        state, clock = read_state(spark, state_path, batch_id, ALARM_STATE)
-        late, fresh, new_clock = split_late(batch, clock)
-        write_batch(late.select("ingest_id", "received_at"), late_path, batch_id)
-        res = tpl.attribute_conditions(fresh, templates).select(
-            F.lit("held").alias("kind"), "device_id", "alert_name", "ingest_id", "received_at", "result",
-            "expression", "current_value", "emails", "phones")
-        rows = state.unionByName(res).persist()
-        wm = (new_clock - LATENESS_MS) if new_clock is not None else None
-        ready = F.col("kind").eqNullSafe("flag") | F.lit(final) | (F.col("received_at") < F.lit(wm))
-        due = rows.where(ready)
-        prev = with_prev_value(due, ["device_id", "alert_name"], "received_at", "ingest_id", "result", "__prev")
-        changed = prev.where((F.col("kind") == "held")
-                             & (F.col("result") != F.coalesce(F.col("__prev"), F.lit(False))))
-        write_batch(changed.select("device_id", F.col("alert_name").alias("alarm_name"), "ingest_id",
-                                   F.col("received_at").alias("alert_ms"), F.col("result").alias("is_created"),
-                                   "expression", "current_value", "emails", "phones"), transitions_path, batch_id)
-        last = due.groupBy("device_id", "alert_name").agg(
-            F.max_by(F.struct(*[c for c in state.columns if c not in ("device_id", "alert_name")]),
-                     F.struct("received_at", "ingest_id")).alias("l"))
-        flags = last.select("device_id", "alert_name", "l.*").withColumn("kind", F.lit("flag"))
-        waiting = rows.where(~ready)
-        write_state(flags.select(*state.columns).unionByName(waiting.select(*state.columns)), state_path,
-                    batch_id, new_clock)
-        rows.unpersist()
-
-    q = run(deduped.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), trigger)
-    return q, sink
-
-
-def alarm_flags(spark: SparkSession, state_path: str) -> DataFrame:
-    """The open flag per (device, alarm) held by the stream's latest state."""
-    last = last_batch(spark, state_path)
-    if last is None:
-        return spark.createDataFrame([], "device_id STRING, alarm_name STRING, is_open BOOLEAN, since_ms BIGINT")
-    st = read_sink(spark, state_path, "kind STRING").where((F.col("batch_id") == last) & (F.col("kind") == "flag"))
-    return st.select("device_id", F.col("alert_name").alias("alarm_name"), F.col("result").alias("is_open"),
-                     F.col("received_at").alias("since_ms"))
-
-
 # -- busiest site per closed window ---------------------------------------------------------------
 
 def top_site_stream(changes_raw: DataFrame, partial_path: str, top_path: str, checkpoint: str,
