@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.operators.points import read_point_store, write_point_store
+from vigil.sources.tables import read_if_there
+
 
 def _long_points(rows: DataFrame, measurement: str, time_col, fields: list[tuple[str, str]],
                  tags: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -70,3 +73,21 @@ def bundle_alarm_points(result: DataFrame) -> DataFrame:
 def device_rate_points(result: DataFrame) -> DataFrame:
     """device_rate points: uplinks per second, at the end of the second."""
     return _long_points(result, "device_rate", F.col("window_end"), [("count", "count")])
+
+
+def correct_alarms(repairs: DataFrame, store: str) -> bool:
+    """Bring the rule alarms of a point store in line with `rule_history.late_differences`; returns whether anything changed.
+
+    Missed and reframed alarms are written anew.  Points of withdrawn alarms lose their values, so they show
+    nowhere.  What the store holds already is left out, so the same repair again changes nothing.
+    """
+    spark = repairs.sparkSession
+    gone = rule_alarm_points(repairs.where("change = 'withdrawn'")).withColumn("string_value", F.lit(None).cast("string"))
+    wanted = rule_alarm_points(repairs.where("change <> 'withdrawn'")).unionByName(gone)
+    known = read_if_there(spark, store)
+    batch = 0
+    if known is not None:
+        held = read_point_store(spark, store).select("measurement", "time", "tags", "field", F.col("string_value").alias("held"), F.lit(True).alias("there"))
+        wanted = wanted.join(held, ["measurement", "time", "tags", "field"], "left").where("there IS NULL OR NOT (held <=> string_value)").drop("held", "there")
+        batch = known.agg(F.max("batch_id")).first()[0] + 1
+    return write_point_store(wanted.withColumn("batch_id", F.lit(batch).cast("long")).withColumn("written_at", F.current_timestamp()), store, "repair")

@@ -138,11 +138,12 @@ def fan_out_populations(events: DataFrame, pops: list[Population], bucket_ms: in
 
 def evaluate_condition_rules(events: DataFrame, book: RuleBook,
                              bucket_ms: int = DEFAULT_BUCKET_MS,
-                             with_detail: bool = True, held: list | None = None) -> DataFrame:
+                             with_detail: bool = True, held: list | None = None, with_members: bool = False) -> DataFrame:
     """Per (rule version in force, event wanting it): the condition's value and the frame size.
 
     Columns: rule_id, version, ingest_id, received_at, label, key_def, cond (Boolean, may be
-    null), frame_size, detail (only where cond is true).
+    null), frame_size, detail (only where cond is true) and, with `with_members`, members: a
+    number that tells sets of events in the frame apart.
 
     When last-N rules exist, the partitioned fan-out is persisted (memory, spilling to disk) so
     that the carry into later buckets and the frames themselves read the events once; the
@@ -150,7 +151,7 @@ def evaluate_condition_rules(events: DataFrame, book: RuleBook,
     """
     rows = book.valid("condition")
     schema = ("rule_id STRING, version BIGINT, ingest_id BIGINT, received_at BIGINT, label STRING, "
-              "key_def STRING, cond BOOLEAN, frame_size BIGINT, detail STRING")
+              "key_def STRING, cond BOOLEAN, frame_size BIGINT, detail STRING" + (", members DECIMAL(38,0)" if with_members else ""))
     if not rows:
         return events.sparkSession.createDataFrame([], schema)
     pops = populations(rows)
@@ -205,6 +206,7 @@ def evaluate_condition_rules(events: DataFrame, book: RuleBook,
     windowed = fanned.selectExpr(
         "*",
         *[f"count(1) {over(fr)} AS {c}" for fr, c in sizes.items()],
+        *[f"sum(CAST(xxhash64({ID}) AS DECIMAL(20,0))) {over(fr)} AS {c}_members" for fr, c in sizes.items() if with_members],
         *[f"{frame_aggregates(text, over(fr))} AS {c}" for (text, fr), c in slots.items()],
     ).where("__home")
 
@@ -218,14 +220,15 @@ def evaluate_condition_rules(events: DataFrame, book: RuleBook,
             label = r.label_sql() if p.mixed else "__label"
             result = (f"named_struct('rule_id', {sql_string(r.rule_id)}, 'version', CAST({r.version} AS BIGINT), "
                       f"'key_def', {sql_string(r.key_def)}, 'label', {label}, 'cond', {cond}, "
-                      f"'frame_size', {sizes[r.frame]}, 'detail', CASE WHEN {cond} THEN {detail} END)")
+                      f"'frame_size', {sizes[r.frame]}, 'detail', CASE WHEN {cond} THEN {detail} END"
+                      + (f", 'members', CAST({sizes[r.frame]}_members AS DECIMAL(38,0)))" if with_members else ")"))
             applies = f"{r.in_force_sql(T)} AND {r.wants_sql() if p.mixed else r.in_scope_sql()}"
             results.append(f"CASE WHEN {applies} THEN {result} END")
         branches.append(f"WHEN {p.index} THEN array({', '.join(results)})")
     chooser = "CASE __pop " + " ".join(branches) + " END"
     out = windowed.selectExpr(ID, T, f"explode({chooser}) AS r").where("r IS NOT NULL")
     return out.selectExpr("r.rule_id", "r.version", ID, T, "r.label", "r.key_def", "r.cond",
-                          "r.frame_size", "r.detail")
+                          "r.frame_size", "r.detail", *(["r.members"] if with_members else []))
 
 
 def rule_alerts(events: DataFrame, book: RuleBook, bucket_ms: int = DEFAULT_BUCKET_MS,

@@ -16,12 +16,14 @@ from pyspark.sql.types import BooleanType
 
 from vigil.functions.expressions import (analysed_types, bind_names, frame_aggregates, key_label_sql, quote_ident,
                                          safe_expr, split_placeholders, sql_string_list)
+from vigil.operators.sequence import with_carried_max
 
 ROUTES = ("condition", "unreachable")
 # Why a rule cannot run, in the order in which it is looked at.
 REASONS = ("kind", "frame", "timeout", "expression", "detail")
 SINGLE_ROW_FRAME = "OVER (PARTITION BY 1 ORDER BY 1 ROWS BETWEEN CURRENT ROW AND CURRENT ROW)"
 NEVER_MS = 2**62
+MINUTE_MS = 60_000
 
 
 def route_column(kind: Column) -> Column:
@@ -76,24 +78,32 @@ def latest_rules(rules: DataFrame) -> DataFrame:
             .select(*[F.col("r." + c).alias(c) for c in cols]))
 
 
+def versions_by_start(rules: DataFrame) -> DataFrame:
+    """For each time `start` at which any rule version takes effect: `versions`, those in force from then until the next such time."""
+    spans = with_validity(rules).where("from_ms < to_ms").select("rule_id", "version", "from_ms", "to_ms")
+    # One row for each change of a rule.
+    starts = spans.select(F.col("from_ms").alias("start")).distinct().select(
+        "start", F.row_number().over(Window.orderBy("start")).alias("place"), F.count("*").over(Window.partitionBy()).alias("end"))
+    first = starts.select(F.col("start").alias("from_ms"), F.col("place").alias("first"), "end")
+    after = starts.select(F.col("start").alias("to_ms"), F.col("place").alias("after"))
+    placed = spans.join(first, "from_ms").join(after, "to_ms", "left")
+    covered = placed.select("rule_id", "version", F.explode(F.sequence("first", F.coalesce(F.col("after") - 1, F.col("end").cast("int")))).alias("place"))
+    return (covered.groupBy("place").agg(F.collect_list(F.struct("rule_id", "version")).alias("versions"))
+            .join(starts, "place").select("start", "versions"))
+
+
 def rule_version_asof(events: DataFrame, rules: DataFrame) -> DataFrame:
     """For every event and rule id, the version in force at the event's time.
 
-    The rule side is one row per distinct rule row with its validity interval; the join is a
-    range condition on that interval plus an equality on nothing, so Spark plans it as a
-    broadcast nested-loop join over the small rule table.  The table is bounded by the number
-    of rule versions, which is checked before it is broadcast.
+    Events and the times at which rules change are put in order together, and the last change is
+    carried forward to the events after it; the order is split by time, so no task holds all of it.
     """
-    spans = with_validity(rules).select("rule_id", "version", "from_ms", "to_ms")
-    spans = F.broadcast(spans) if _small(spans) else spans
-    ev = events.select("ingest_id", "received_at")
-    cond = (ev["received_at"] >= spans["from_ms"]) & (ev["received_at"] < spans["to_ms"])
-    return ev.join(spans, cond, "inner").select("ingest_id", "rule_id", "version")
-
-
-def _small(df: DataFrame, limit_rows: int = 100_000) -> bool:
-    """True when a (rule-sized) table has at most `limit_rows` rows; counted, not estimated."""
-    return df.limit(limit_rows + 1).count() <= limit_rows
+    in_force = versions_by_start(rules)
+    changes = in_force.select(F.lit(None).cast("long").alias("ingest_id"), F.col("start").alias("received_at"), F.lit(0).alias("turn"), "start")
+    timed = events.select("ingest_id", "received_at", F.lit(1).alias("turn"), F.lit(None).cast("long").alias("start"))
+    carried = with_carried_max(changes.unionByName(timed), [], "received_at", "turn", "start", "__start", MINUTE_MS).where("turn = 1")
+    return (carried.select("ingest_id", F.col("__start").alias("start")).join(in_force, "start")
+            .select("ingest_id", F.inline("versions")))
 
 
 @dataclass

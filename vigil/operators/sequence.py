@@ -76,3 +76,16 @@ def with_running_max_before(df: DataFrame, order_t: str, tiebreak: str, value: s
     return (staged.join(carry, [b], "left")
             .withColumn(out, F.greatest("__seq_in", "__seq_carry"))
             .drop(b, "__seq_in", "__seq_carry"))
+
+
+def with_carried_max(df: DataFrame, group: list[str], t: str, tiebreak: str, value: str, out: str,
+                     bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Add `out`: the greatest `value` of the group up to and including the row, in (t, tiebreak) order; nulls are skipped."""
+    b = "__seq_b"
+    inner = Window.partitionBy(*group, b).orderBy(t, tiebreak).rowsBetween(Window.unboundedPreceding, 0)
+    staged = df.withColumn(b, _bucket(t, bucket_ms)).withColumn("__seq_in", F.max(value).over(inner))
+    per_bucket = staged.groupBy(*group, b).agg(F.max(value).alias("__seq_bmax"))
+    earlier = Window.partitionBy(*group).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*group, b, F.max("__seq_bmax").over(earlier).alias("__seq_carry"))
+    return (_join_edges(staged, carry, [*group, b])
+            .withColumn(out, F.greatest("__seq_in", "__seq_carry")).drop(b, "__seq_in", "__seq_carry"))

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from vigil.functions.expressions import key_label_sql, sql_string
 from vigil.operators import bundles as bundle_ops
 from vigil.operators import frames as frame_ops
-from vigil.operators import points
-from vigil.operators import rule_engine, rules as rule_ops
+from vigil.operators import points, result_points
+from vigil.operators import rule_engine, rule_history, rules as rule_ops
 from vigil.operators.rules import RuleBook
+from vigil.plans import metric_jobs
 from vigil.sources.tables import once_per, read_table
+from vigil.sources.whole_writes import stored
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -196,6 +198,27 @@ def trim_history(spark: SparkSession, root: str, cut_ms: int | None = None) -> D
     return kept.groupBy("devEUI").agg(F.count(F.lit(1)).alias("retained"), F.min("received_at").alias("oldest_ms"))
 
 
+def alert_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken runs of rule alerts: when each began, last fired and ended."""
+    uplinks, _, book = _inputs(spark, root)
+    return rule_history.alert_episodes(rule_history.tested_events(uplinks, book))
+
+
+def rule_change_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts that the last change of each rule adds and removes, over all uplinks."""
+    uplinks, _, book = _inputs(spark, root)
+    return rule_history.backtest_changes(uplinks, book)
+
+
+def late_alert_repair_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Rule alerts that late uplinks add, withdraw or put in another frame; `store` is a point store to correct."""
+    uplinks, _, book = _inputs(spark, root)
+    found = stored(rule_history.late_differences(uplinks, metric_jobs.late_uplinks(spark, root), book), "repairs")
+    if store is not None:
+        result_points.correct_alarms(found, store)
+    return found
+
+
 # Reference SQL (DuckDB): routing of distinct rule versions (last row in force per version).
 ROUTE_RULES_BY_KIND_SQL = """
 SELECT rule_id, version,

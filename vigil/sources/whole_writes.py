@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vigil.session import scratch_path
+
 
 def _file_system(spark: SparkSession, path: str):
     """Hadoop's file system for `path`, and a function that makes its path objects."""
@@ -37,3 +39,10 @@ def add_whole(rows: DataFrame, path: str, part: str, partition_by: list[str] | N
     if not fs.rename(make(staged), target):
         raise OSError(f"{part} could not be added to {path}")
     return True
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """`rows` written as a new table in the shared checkpoint folder and read back, so that what follows doesn't compute them again."""
+    path = scratch_path(rows.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
