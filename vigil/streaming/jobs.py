@@ -19,10 +19,10 @@ from vigil.operators.points import write_point_store
 from vigil.operators.result_points import rule_alarm_points
 from vigil.operators.rule_engine import fan_out_populations, populations
 from vigil.operators.rules import RuleBook
-from vigil.operators.sequence import with_running_max_before
 from vigil.sources import decode
 from vigil.sources.tables import read_if_there
 from vigil.sources.whole_writes import add_whole
+from vigil.streaming.admission import WATERMARK_DELAY
 
 LATENESS_MS = 300_000
 
@@ -111,63 +111,18 @@ def ingest_status(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     return landed.unionByName(bad)
 
 
-# -- windowed counts --------------------------------------------------------------------------
+# -- values of windows -----------------------------------------------------------------------
 
-def stream_partial_counts(stream: DataFrame, sink_path: str, checkpoint: str, aggregate,
-                          trigger: dict | None = None):
-    """Per micro-batch, aggregate the batch's new (de-duplicated) rows and store the partials.
-
-    The final value of a window is the sum of its partials over batches; each batch's partials
-    are the windows it changed, which is what an early-results dashboard re-emits.
-    """
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(aggregate(batch), sink_path, batch_id)
-
-    return run(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), trigger)
-
-
-def uplink_rate_stream(messages: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None):
-    """Raw messages per arrival second, replayed copies counted once."""
-    deduped = messages.withWatermark("kafka_ts", "10 minutes").dropDuplicatesWithinWatermark(["msg_id"])
-    return stream_partial_counts(
-        deduped, sink_path, checkpoint,
-        lambda b: metrics.tumbling_distinct_count(b, "kafka_ts", "msg_id"), trigger)
-
-
-def site_count_stream(changes_raw: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None):
-    """Per-site sliding counts with a 300 s out-of-order allowance on event time."""
-    changes = decode.decode_changes(changes_raw).where("good AND server_name IS NOT NULL")
-    deduped = changes.withWatermark("event_ts", "300 seconds").dropDuplicatesWithinWatermark(["msg_id"])
-    return stream_partial_counts(
-        deduped, sink_path, checkpoint,
-        lambda b: metrics.sliding_counts_by_key(b, "event_ts", "server_name", "msg_id"), trigger)
+def messages_per_second(landed: DataFrame) -> DataFrame:
+    """Messages per second of arrival."""
+    return (landed.withWatermark("kafka_ts", "1 day").groupBy(F.window("kafka_ts", "1 second").alias("w")).agg(F.count("*").alias("count"))
+            .select(F.col("w.end").alias("window_end"), "count"))
 
 
-def temperature_stream(uplinks: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None):
-    """Sliding mean temperature partials (count and sum per window) with a 300 s allowance."""
-    readings = (uplinks.withColumn("ts", F.timestamp_millis("received_at"))
-                .withWatermark("ts", "300 seconds").dropDuplicatesWithinWatermark(["ingest_id"]))
-
-    def aggregate(batch: DataFrame) -> DataFrame:
-        r = metrics.temperature_readings(batch.drop("ts"))
-        return (r.groupBy(F.window("ts", "30 seconds", "5 seconds").alias("w"))
-                .agg(F.count("v").alias("n"), F.sum("v").alias("s"))
-                .select(F.col("w.end").alias("window_end"), "n", "s"))
-
-    return stream_partial_counts(readings, sink_path, checkpoint, aggregate, trigger)
-
-
-def final_window_counts(spark: SparkSession, sink_path: str, keys: list[str]) -> DataFrame:
-    parts = read_sink(spark, sink_path, ", ".join(f"{k} STRING" for k in keys) + ", count BIGINT")
-    return parts.groupBy(*keys).agg(F.sum("count").cast("long").alias("count"))
-
-
-def final_means(spark: SparkSession, sink_path: str) -> DataFrame:
-    parts = read_sink(spark, sink_path, "window_end TIMESTAMP, n BIGINT, s DOUBLE")
-    agg = parts.groupBy("window_end").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-    return agg.where("n > 0").select("window_end", F.col("n").cast("long").alias("n"),
-                                     (F.col("s") / F.col("n")).alias("mean_value"),
-                                     F.expr("try_cast(s AS BIGINT) div n").alias("int_mean"))
+def open_means(uplinks: DataFrame) -> DataFrame:
+    """Mean temperature over 30 s windows sliding by 5 s, in update mode the whole current value of each."""
+    readings = metrics.temperature_readings(uplinks).withWatermark("ts", WATERMARK_DELAY)
+    return metrics.sliding_mean(readings, "ts", "v")
 
 
 # -- rule alerts ------------------------------------------------------------------------------
@@ -275,95 +230,8 @@ def drain_rule_alerts(spark: SparkSession, schema, sink, paths: AlertPaths) -> N
     sink(spark.createDataFrame([], schema), int(last) + 1, final=True)
 
 
-# -- shared pieces for event-time jobs with hand-held state --------------------------------------
-
-def split_late(batch: DataFrame, clock: int | None, t: str = "received_at", order: str = "ingested_at",
-               tiebreak: str = "ingest_id") -> tuple[DataFrame, DataFrame, int | None]:
-    """Split a micro-batch into late rows and the rest; return the new event-time clock.
-
-    A row is late when its event time is more than the allowance behind the greatest event
-    time of all rows that landed before it (earlier batches through `clock`, this batch by
-    landing order).
-    """
-    staged = batch.withColumn("__lm", F.unix_micros(order))
-    seen = with_running_max_before(staged, "__lm", tiebreak, t, "__before", 3_600_000_000)
-    prior = F.lit(clock).cast("long") if clock is not None else F.lit(None).cast("long")
-    seen = seen.withColumn("__wm", F.greatest(F.col("__before"), prior) - F.lit(LATENESS_MS)).persist()
-    late = seen.where(F.col(t) < F.col("__wm"))
-    fresh = seen.where(F.col("__wm").isNull() | (F.col(t) >= F.col("__wm"))).drop("__lm", "__before", "__wm")
-    batch_max = seen.agg(F.max(t)).first()[0]
-    new_clock = max([c for c in (clock, batch_max) if c is not None], default=None)
-    return late, fresh, new_clock
-
-
-def read_state(spark: SparkSession, path: str, before: int, schema: str) -> tuple[DataFrame, int | None]:
-    """Rows and clock of the last committed state before batch `before` (empty at the start)."""
-    empty = spark.createDataFrame([], schema)
-    table = read_if_there(spark, path)
-    if table is None:
-        return empty, None
-    last = table.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return empty, None
-    st = table.where((F.col("batch_id") == last) & ~F.col("__batch_marker"))
-    clock = st.agg(F.max("__clock")).first()[0]
-    return st.where(~F.col("__marker")).select(*empty.columns), clock
-
-
-def write_state(rows: DataFrame, path: str, batch_id: int, clock: int | None) -> None:
-    """Write the state rows for this batch; an empty state still records the clock."""
-    rows = rows.withColumn("__clock", F.lit(clock).cast("long")).withColumn("__marker", F.lit(False))
-    marker = rows.sparkSession.createDataFrame([(clock, True)], "__clock BIGINT, __marker BOOLEAN")
-    write_batch(rows.unionByName(marker, allowMissingColumns=True), path, batch_id)
-
-
 def last_batch(spark: SparkSession, path: str) -> int | None:
     table = read_if_there(spark, path)
     return None if table is None else table.agg(F.max("batch_id")).first()[0]
 
 
-# -- busiest site per closed window ---------------------------------------------------------------
-
-def top_site_stream(changes_raw: DataFrame, partial_path: str, top_path: str, checkpoint: str,
-                    trigger: dict | None = None):
-    """Busiest site per 30 s window sliding 5 s, emitted once per window as it closes."""
-    spark = changes_raw.sparkSession
-    changes = decode.decode_changes(changes_raw).where("good AND server_name IS NOT NULL")
-    deduped = changes.withWatermark("event_ts", "300 seconds").dropDuplicatesWithinWatermark(["msg_id"])
-    clock_path = partial_path + "_clock"
-
-    def sink(batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        write_batch(metrics.sliding_counts_by_key(batch, "event_ts", "server_name", "msg_id"), partial_path, batch_id)
-        _, clock = read_state(spark, clock_path, batch_id, "x INT")
-        bmax = batch.agg(F.max(F.unix_millis("event_ts"))).first()[0]
-        new_clock = max([c for c in (clock, bmax) if c is not None], default=None)
-        write_state(spark.createDataFrame([], "x INT"), clock_path, batch_id, new_clock)
-        if new_clock is None:
-            return
-        lo = (clock - LATENESS_MS) if clock is not None else None
-        hi = new_clock - LATENESS_MS
-        parts = read_sink(spark, partial_path, "window_end TIMESTAMP, site STRING, count BIGINT").where(
-            F.col("batch_id") <= batch_id)
-        closing = F.unix_millis("window_end") <= F.lit(hi) if not final else F.lit(True)
-        if lo is not None:
-            closing = closing & (F.unix_millis("window_end") > F.lit(lo))
-        totals = parts.where(closing).groupBy("window_end", "site").agg(F.sum("count").cast("long").alias("count"))
-        write_batch(metrics.top_key_per_window(totals), top_path, batch_id)
-
-    q = run(deduped.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), trigger)
-    return q, sink
-
-
-def interrupt_after_first_batch(query, timeout_s: float = 600.0) -> int:
-    """Stop a running query right after it has committed a micro-batch (the next one is then
-    usually in flight, so the stop lands mid-batch).  Returns the batches it committed."""
-    import time
-    deadline = time.time() + timeout_s
-    while time.time() < deadline and query.isActive:
-        progress = query.recentProgress
-        if progress and any(p.get("numInputRows", 0) > 0 for p in progress):
-            break
-        time.sleep(0.2)
-    committed = len([p for p in query.recentProgress if p.get("numInputRows", 0) > 0])
-    query.stop()
-    return committed
