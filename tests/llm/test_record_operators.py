@@ -3,11 +3,12 @@
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from vigil.llm import shards
 from vigil.llm.fixity import build_tree, compare_trees
-from vigil.llm.top_k import top_inner_products, whole_components
+from vigil.llm.top_k import Best, top_inner_products, whole_components
 
 
 def test_shards_are_even_and_numbered_and_grow_by_few_moves(spark, tmp_path):
@@ -49,3 +50,20 @@ def test_top_products_equal_all_pairs(spark):
         best = sorted((-sum(a * b for a, b in zip(good[query], good[i])), i) for i in good if i != query)[:20]
         want.update((query, rank, i, -score) for rank, (score, i) in enumerate(best, 1))
     assert {tuple(row) for row in found.collect()} == want
+
+
+def test_few_candidates_are_evaluated_once_good_ones_are_known():
+    rng = np.random.default_rng(7)
+    centres = rng.integers(-900, 900, (40, 16))
+    vectors = np.repeat(centres, 100, 0) + rng.integers(-20, 20, (4000, 16))
+    squares, distances = (vectors ** 2).sum(1).astype(float), np.stack([np.sqrt(((vectors - centre) ** 2).sum(1)) for centre in centres[:16]], 1).astype(np.float32)
+    own = slice(0, 4000, 400)
+    best = Best(np.arange(4000)[own], vectors[own], squares[own], distances[own], 5)
+    order = np.argsort(-squares)
+    for some in np.split(order, 40):
+        best.look_at(some, vectors[some], squares[some], distances[some])
+    for query, (ids, scores) in zip(range(0, 4000, 400), best.found):
+        products = vectors @ vectors[query]
+        want = sorted((-products[i], i) for i in range(4000) if i != query)[:5]
+        assert [(-score, i) for i, score in zip(ids, scores)] == want
+    assert best.evaluated < 0.5 * 10 * 4000

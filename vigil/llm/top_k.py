@@ -2,7 +2,8 @@
 
 Distances to many pivots are computed once for every vector.  For a query and a candidate they
 give a lower bound of the distance between the two, so an upper bound of their inner product.
-Candidates are looked at by falling bound, until no bound reaches the k-th best product found.
+Candidates come by falling length, so high bounds come first; those whose bound doesn't reach the
+k-th best product found so far are passed over.
 """
 
 from __future__ import annotations
@@ -11,13 +12,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PIVOTS = 16
-BLOCK_ROWS = 2048
-AT_ONCE = 256  # candidates evaluated between two looks at the bound
+QUERIES = 1024  # queries that a task holds while candidates pass by
+CANDIDATES = 1 << 16  # candidates that pass by one group of queries in one task
+STRIP = 64  # queries that are compared with a batch at a time
+BLOCK = 2048  # candidates in that batch
 
 
 def whole_components(vector: Column, scale: int = 64) -> Column:
@@ -51,30 +53,42 @@ def _with_distances(vectors: DataFrame, pivots: list[list[int]]) -> DataFrame:
     return vectors.mapInArrow(measure, f"id {kind}, vector array<bigint>, is_query boolean, squares double, distances array<float>")
 
 
-def best_of_block(queries: dict[str, np.ndarray], rows: dict[str, np.ndarray], k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query: its number, and numbers and products of its k best rows, itself left out.
-
-    `queries` and `rows` have `id`, `vector`, `squares` and `distances`; rows come by id.
-    """
-    least = np.zeros((len(queries["id"]), len(rows["id"])), np.float32)
-    for q, r in zip(queries["distances"].T, rows["distances"].T):
-        np.maximum(least, np.abs(q[:, None] - r), out=least)
-    # Distances are rounded to 32 bits: give the bounds more room than that takes.
-    room = 1e-5 * (1 + np.sqrt(max(queries["squares"].max(), rows["squares"].max())))
-    bounds = (queries["squares"][:, None] + rows["squares"] - np.maximum(least - room, 0).astype(float) ** 2) / 2 + 0.5
-    for i, bound in enumerate(bounds):
-        bound[rows["id"] == queries["id"][i]] = -np.inf
-        order = np.argsort(-bound, kind="stable")
-        order = order[:np.count_nonzero(bound > -np.inf)]
-        best = products = np.zeros(0, np.int64)
-        for start in range(0, len(order), AT_ONCE):
-            if len(best) == k and bound[order[start]] < products[-1]:
-                break
-            seen = order[start:start + AT_ONCE]
-            best, products = np.append(best, seen), np.append(products, rows["vector"][seen] @ queries["vector"][i])
-            first = np.lexsort((best, -products))[:k]
-            best, products = best[first], products[first]
-        yield i, best, products
+class Best:
+    """The `k` best candidates found so far for each of a group of queries."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, squares: np.ndarray, distances: np.ndarray, k: int):
+        self.ids, self.vectors, self.squares, self.distances, self.k = ids, vectors, squares, distances, k
+        self.found = [(np.zeros(0, ids.dtype), np.zeros(0, np.int64)) for _ in ids]
+        self.least = np.full(len(ids), -np.inf)  # the product that a further candidate must reach
+        self.evaluated = 0
+
+    def look_at(self, ids: np.ndarray, vectors: np.ndarray, squares: np.ndarray, distances: np.ndarray) -> None:
+        """Take in the candidates whose bound reaches the k-th best product."""
+        # Products below 2**53 are exact in double precision, and much faster there.
+        exact = float if np.sqrt(self.squares.max() * squares.max()) < 2**53 else np.int64
+        candidates = vectors.T.astype(exact)
+        # Distances are rounded to 32 bits: give the bounds more room than that takes.
+        room = np.float32(1e-5 * (1 + np.sqrt(max(self.squares.max(), squares.max()))))
+        for start in range(0, len(self.ids), STRIP):
+            strip = slice(start, start + STRIP)
+            apart = np.zeros((len(self.ids[strip]), len(ids)), np.float32)
+            for own, theirs in zip(self.distances[strip].T, distances.T):
+                np.maximum(apart, np.abs(own[:, None] - theirs), out=apart)
+            bounds = (self.squares[strip, None] + squares - np.square(np.maximum(apart - room, 0), dtype=float)) / 2 + 0.5
+            open_pairs = (bounds >= self.least[strip, None]) & (ids != self.ids[strip, None])
+            rows = np.flatnonzero(open_pairs.any(1))
+            columns = np.flatnonzero(open_pairs.any(0))
+            self.evaluated += len(rows) * len(columns)
+            products = self.vectors[strip][rows].astype(exact) @ candidates[:, columns]
+            reached = open_pairs[np.ix_(rows, columns)] & (products >= self.least[strip][rows, None])
+            for i in np.flatnonzero(reached.any(1)):
+                query, hits = start + rows[i], np.flatnonzero(reached[i])
+                own_ids = np.append(self.found[query][0], ids[columns[hits]])
+                scores = np.append(self.found[query][1], products[i, hits].astype(np.int64))
+                best = np.lexsort((own_ids, -scores))[:self.k]
+                self.found[query] = own_ids[best], scores[best]
+                if len(best) == self.k:
+                    self.least[query] = scores[best[-1]]
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "vector") -> DataFrame:
@@ -82,36 +96,53 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, id_col
 
     `vectors` holds arrays of whole numbers below 2**24; rows with a null id or vector take no part.
     Returns `query_id`, `rank` from 1, the row's id and `score`; ties go to the lesser id; fewer than
-    k rows give as many results.  Ids must not repeat.  Queries and rows meet in blocks of about
-    BLOCK_ROWS each; a block gives at most k rows for a query.
+    k rows give as many results.  Ids must not repeat.  A task holds QUERIES queries while about
+    CANDIDATES rows pass by, and gives at most k rows for a query.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query")).dropna()
     pivots = [row.vector for row in rows.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(PIVOTS).collect()]
-    counts = rows.agg(F.count("*").alias("rows"), F.count_if("is_query").alias("queries")).first()
-    row_blocks, query_blocks = counts["rows"] // BLOCK_ROWS + 1, counts["queries"] // BLOCK_ROWS + 1
+    sizes = rows.agg(F.count("*").alias("rows"), F.count_if("is_query").alias("queries"), F.max(F.size("vector")).alias("width")).first()
+    row_parts, query_parts, width = sizes["rows"] // CANDIDATES + 1, sizes["queries"] // QUERIES + 1, sizes["width"]
     table = _with_distances(rows, pivots or [[0]])
-    block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))
+    part = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     columns = ["id", "vector", "squares", "distances"]
-    cells = (table.select(*columns, F.lit(False).alias("asks"), block(row_blocks).alias("i"), every(query_blocks).alias("j"))
-             .unionByName(table.where("is_query").select(*columns, F.lit(True).alias("asks"), every(row_blocks).alias("i"), block(query_blocks).alias("j"))))
-
-    def search(cell: pa.Table) -> pa.Table:
-        width = int(pc.max(pc.list_value_length(cell.column("vector"))).as_py())
-        cell = cell.sort_by("id")
-        sides = []
-        for asks in (True, False):
-            own = cell.filter(pc.equal(cell.column("asks"), asks))
-            sides.append({"id": np.array(own.column("id").to_pylist()), "vector": _matrix(own.column("vector").to_pylist(), width),
-                          "squares": own.column("squares").to_numpy(), "distances": np.array(own.column("distances").to_pylist(), np.float32)})
-        found = list(best_of_block(*sides, k)) if all(len(side["id"]) for side in sides) else []
-        ids = cell.schema.field("id").type
-        return pa.table({
-            "query_id": pa.array([sides[0]["id"][i] for i, best, _ in found for _ in best], ids),
-            "id": pa.array([own for _, best, _ in found for own in sides[1]["id"][best]], ids),
-            "score": pa.array([int(score) for _, _, products in found for score in products], pa.int64())})
-
-    kind = rows.schema["id"].dataType.simpleString()
-    found = cells.groupBy("i", "j").applyInArrow(search, f"query_id {kind}, id {kind}, score bigint")
+    cells = (table.select(*columns, F.lit(False).alias("asks"), part(row_parts).alias("i"), every(query_parts).alias("j"))
+             .unionByName(table.where("is_query").select(*columns, F.lit(True).alias("asks"), every(row_parts).alias("i"), part(query_parts).alias("j"))))
+    ids = rows.schema["id"].dataType.simpleString()
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, asked, best = None, [], None
+
+        def result(best: Best | None, kind: pa.DataType) -> Iterator[pa.RecordBatch]:
+            if best is not None:
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([own for own, (found, _) in zip(best.ids, best.found) for _ in found], kind),
+                    pa.array([other for found, _ in best.found for other in found], kind),
+                    pa.array([score for _, scores in best.found for score in scores], pa.int64())], ["query_id", "id", "score"])
+
+        for batch in batches:
+            keys = np.stack([batch.column(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("i", "j", "asks")], 1)
+            changes = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
+            for start, stop in zip([0, *changes], [*changes, len(keys)]):
+                if cell != tuple(keys[start, :2]):
+                    yield from result(best, batch.schema.field("id").type)
+                    cell, asked, best = tuple(keys[start, :2]), [], None
+                for first in range(start, stop, BLOCK):
+                    own = batch.slice(first, min(BLOCK, stop - first))
+                    block = (np.array(own.column("id").to_pylist()), _matrix(own.column("vector").to_pylist(), width), own.column("squares").to_numpy(),
+                             np.array(own.column("distances").to_pylist(), np.float32))
+                    if keys[start, 2]:
+                        asked.append(block)
+                        continue
+                    if best is None and asked:
+                        best = Best(*map(np.concatenate, zip(*asked)), k)
+                    if best is not None:
+                        best.look_at(*block)
+        if best is not None:
+            yield from result(best, batch.schema.field("id").type)
+
+    dealt = cells.repartition("i", "j").sortWithinPartitions("i", "j", F.desc("asks"), F.desc("squares"))
+    found = dealt.mapInArrow(search, f"query_id {ids}, id {ids}, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
