@@ -36,6 +36,9 @@ START = rf"\b{HEADING}?{OPENING}"
 OPENING_IN_TEXT = r"\b" + OPENING.replace(" ", r"[^\p{L}\p{N}]++")
 # A line that is a notice, of some 300 characters at most: "copyright" or its sign, then a sign, a year or a place for one.
 NOTICE = r"[^\p{L}\p{N}(©\n]*(?:copyright[ \t]*(?:\(c\)|©|[\[<{]?(?:\d{4}|yyyy|year))|(?:\(c\)|©)[ \t]*(?:copyright|\d{4}))[^\n]{0,300}+"
+# A line that is a notice, when the next line with anything in it is one too: the last notice of a list stays, and what follows it.
+NOTICE_BEGINS = r"[^\p{L}\p{N}(©\n]*+(?:copyright[ \t]*(?:\(c\)|©|[\[<{]?(?:\d{4}|yyyy|year))|(?:\(c\)|©)[ \t]*(?:copyright|\d{4}))"
+LISTED_NOTICE = rf"(?m)^{NOTICE_BEGINS}[^\n]*+\n(?=\s*+{NOTICE_BEGINS})"
 # Words that follow "copyright" within licences, not in notices.
 WITHIN = "notice|notices|holder|holders|license|licenses|law|laws|statement|statements|interest|interests|disclaimer|and|or|on|in|to|is|as|the above"
 
@@ -53,6 +56,7 @@ def canonical_text(text: Column) -> Column:
     rights reserved".  Line breaks within a licence make no difference.
     """
     own = F.lower(text)
+    own = F.when(F.contains(own, F.lit("copyright")) | F.contains(own, F.lit("(c)")) | F.contains(own, F.lit("©")), F.regexp_replace(own, LISTED_NOTICE, "")).otherwise(own)
     lines = F.regexp_replace(own, rf"\A(?:\s*+{NOTICE}(?:\n|\z)){{1,100}}|(?m:^[^\n]{{0,200}}all rights reserved[^\n]*$)", " ")
     own = F.when(_may_begin(own) & own.rlike(OPENING_IN_TEXT), own).otherwise(lines)
     own = F.regexp_replace(own, rf"(?:\n{NOTICE}\s*+){{1,100}}\z", " ")
@@ -70,8 +74,8 @@ def canonical_text(text: Column) -> Column:
 
 def text_digest(text: Column) -> Column:
     """SHA-256 of the canonical text, null where nothing is left of it."""
-    own = canonical_text(text)
-    return F.when(own != "", F.sha2(own, 256))
+    # An array of one text, so that the canonical text is computed once.
+    return F.transform(F.array(canonical_text(text)), lambda own: F.when(own != "", F.sha2(own, 256)))[0]
 
 
 def recognise_licences(docs: DataFrame, licences: DataFrame, id_col: str = "doc_id", text_col: str = "text",
