@@ -162,6 +162,27 @@ def test_licences_are_known_at_any_line_width(spark):
     assert [(name, texts[i][:300]) for i, name in enumerate(want) if found[i] != name][:5] == []
 
 
+def test_licences_are_known_under_any_number_of_notices(spark):
+    # Holders are made up for the test.
+    mit = LICENCES["MIT"]
+    notices = [f"Copyright (c) {1990 + i % 30} Holder Number {i}, a company with rather a long name" for i in range(400)]
+    texts = ["\n".join([*notices[:n], *([""] if n % 2 else []), mit]) for n in (15, 100, 400)] + ["\n\n".join([*notices, mit])]
+    found = recognise_licences(frame(spark, texts), known_licences(spark)).collect()
+    assert [row.licence for row in found] == ["MIT"] * 4
+
+
+def test_documents_that_share_an_id_keep_their_own_text(spark):
+    rng = random.Random(11)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    shared, own, other = words(80), words(80), words(80)
+    rows = [(1, shared), (2, shared), (2, own), (2, other), (2, other)]
+    assert len({len(text) for _, text in rows}) == 1
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    left = sorted((row.doc_id, row.text) for row in found)
+    assert (1, shared) in left and (2, own) in left and (2, other) in left
+    assert sum(row.removed_bytes > 0.9 * len(shared) for row in found if row.text not in (own, other)) == 1
+
+
 def test_common_licences_are_known_under_usual_headings(spark):
     headings = {"MIT": ["", "The MIT License (MIT)", "Expat License"], "ISC": ["", "The ISC License"], "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"],
                 "BSD-3-Clause": ["", "The 3-Clause BSD License", "New BSD License"], "BSD-2-Clause": ["", "BSD 2-Clause License"], "Zlib": ["zlib License"]}

@@ -75,67 +75,67 @@ class Surroundings:
 
 
 def _chunk_table(docs: DataFrame, least_words: int) -> DataFrame:
-    """A row for each chunk: digest, document id and size, and byte range."""
+    """A row for each chunk: digest in two halves, document id and print, and byte range."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices_by_bytes(batches, "text", 2 << 20):
             texts = part.column("text").cast(pa.binary()).to_pylist()
             found = [chunks(text, least_words) for text in texts]
             counts = [len(own) for own in found]
-            digests = np.fromiter((xxhash.xxh3_64_intdigest(text[a:b]) for text, own in zip(texts, found) for a, b in own), np.uint64, sum(counts))
+            digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(text[a:b]) for text, own in zip(texts, found) for a, b in own), np.int64).reshape(-1, 2)
             ranges = np.array([edge for own in found for edge in own], np.int32).reshape(-1, 2)
             owner = pa.array(np.repeat(np.arange(len(texts)), counts))
-            sizes = np.repeat(np.array([len(text) for text in texts], np.int32), counts)
-            yield pa.RecordBatch.from_arrays([pa.array(digests.view(np.int64)), part.column("id").take(owner), pa.array(sizes),
+            yield pa.RecordBatch.from_arrays([*(pa.array(half.copy()) for half in digests.T), part.column("id").take(owner), part.column("print").take(owner),
                                               pa.array(ranges[:, 0].copy()), pa.array(ranges[:, 1].copy())],
-                                             ["digest", "id", "size", "start", "end"])
+                                             ["digest", "digest2", "id", "print", "start", "end"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(cut, f"digest bigint, id {kind}, size int, start int, end int")
+    return docs.mapInArrow(cut, f"digest bigint, digest2 bigint, id {kind}, print bigint, start int, end int")
 
 
 def _edges(docs: DataFrame, least_words: int) -> DataFrame:
-    """Begins and ends of stretches of chunks that are repeated: document id and size, `at`, `after` (whether it
+    """Begins and ends of stretches of chunks that are repeated: document id and print, `at`, `after` (whether it
     is an end), `least` (where a begin may move to), and the same place by the first copy, `first_id`,
-    `first_size` and `first_at`.
+    `first_print` and `first_at`.
 
-    Digests have 64 bits: among n chunks, one is taken for another with a chance of n / 2**64.
+    Digests have 128 bits: among n chunks, two different ones are taken for equal with a chance of n**2 / 2**129.
     """
     table = written(_chunk_table(docs, least_words), "chunks")
-    first = (table.groupBy("digest").agg(F.min(F.struct("id", "start", "size")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("digest", "first"))
-    later = table.join(first, "digest").where(F.struct("id", "start", "size") != F.col("first"))
+    # Written, so that the join may split the rows of a common chunk among tasks.
+    first = written(table.groupBy("digest", "digest2").agg(F.min(F.struct("id", "start", "print")).alias("first"), F.count("*").alias("n"))
+                    .where("n > 1").select("digest", "digest2", "first"), "first-copies")
+    later = table.join(first, ["digest", "digest2"]).where(F.struct("id", "start", "print") != F.col("first"))
     # A chunk that overlaps its first copy, as in text of a short period, leaves that copy whole.
-    same = (F.col("first.id") == F.col("id")) & (F.col("first.size") == F.col("size"))
+    same = (F.col("first.id") == F.col("id")) & (F.col("first.print") == F.col("print"))
     least = F.when(same, F.col("first.start") + F.col("end") - F.col("start")).otherwise(F.lit(0))
-    later = (later.select("id", "size", F.greatest("start", least).alias("start"), "end", least.alias("least"), F.col("first.id").alias("first_id"),
-                          F.col("first.size").alias("first_size"), (F.col("start") - F.col("first.start")).alias("shift")).where("start < end"))
-    order = Window.partitionBy("id", "size").orderBy("start", "end")
-    place = F.struct("end", "first_id", "first_size", "shift")
+    later = (later.select("id", "print", F.greatest("start", least).alias("start"), "end", least.alias("least"), F.col("first.id").alias("first_id"),
+                          F.col("first.print").alias("first_print"), (F.col("start") - F.col("first.start")).alias("shift")).where("start < end"))
+    order = Window.partitionBy("id", "print").orderBy("start", "end")
+    place = F.struct("end", "first_id", "first_print", "shift")
     later = (later.withColumn("before", F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)))
              .withColumn("far", F.max(place).over(order.rowsBetween(Window.unboundedPreceding, 0)))
              .withColumn("next", F.lead("start").over(order)))
-    begin = F.struct(F.col("start").alias("at"), F.lit(False).alias("after"), "least", "first_id", "first_size",
+    begin = F.struct(F.col("start").alias("at"), F.lit(False).alias("after"), "least", "first_id", "first_print",
                      (F.col("start") - F.col("shift")).alias("first_at"))
     end = F.struct(F.col("far.end").alias("at"), F.lit(True).alias("after"), F.lit(0).alias("least"), F.col("far.first_id").alias("first_id"),
-                   F.col("far.first_size").alias("first_size"), (F.col("far.end") - F.col("far.shift")).alias("first_at"))
+                   F.col("far.first_print").alias("first_print"), (F.col("far.end") - F.col("far.shift")).alias("first_at"))
     edges = F.array_compact(F.array(F.when(F.col("before").isNull() | (F.col("before") < F.col("start")), begin),
                                     F.when(F.col("next").isNull() | (F.col("next") > F.col("far.end")), end)))
-    return later.select("id", "size", F.explode(edges).alias("edge")).select("id", "size", "edge.*")
+    return later.select("id", "print", F.explode(edges).alias("edge")).select("id", "print", "edge.*")
 
 
 def _with_list(docs: DataFrame, lists: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """All `docs`, with the column `__list` of `lists` by document id and size."""
-    lists = lists.toDF("__id", "__size", "__list")
-    return docs.join(lists, (F.col(id_col) == F.col("__id")) & (F.octet_length(text_col) == F.col("__size")), "left")
+    """All `docs`, with the column `__list` of `lists` by document id and print."""
+    lists = lists.toDF("__id", "__print", "__list")
+    return docs.join(lists, (F.col(id_col) == F.col("__id")) & (F.xxhash64(text_col) == F.col("__print")), "left")
 
 
 def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
-    """Edges of stretches that repeat an earlier passage: `id`, `size` (bytes of the text), and `edges`, each
+    """Edges of stretches that repeat an earlier passage: `id`, `print` (a hash of the text), and `edges`, each
     with the digests of the words that the first copy has beyond it.
     """
-    edges = written(_edges(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna(), least_words), "edges")
-    place = ["first_id", "first_size", "first_at", "after"]
-    asked = edges.groupBy("first_id", "first_size").agg(F.collect_set(F.struct("first_at", "after")))
+    edges = written(_edges(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("print")).dropna(), least_words), "edges")
+    place = ["first_id", "first_print", "first_at", "after"]
+    asked = edges.groupBy("first_id", "first_print").agg(F.collect_set(F.struct("first_at", "after")))
 
     def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices_by_bytes(batches, text_col):
@@ -150,13 +150,13 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                     after.append(edge["after"])
                     words.append(near.words(edge["first_at"], edge["after"]))
             owner = pa.array(owner, pa.int64())
-            yield pa.RecordBatch.from_arrays([part.column("__id").take(owner), part.column("__size").take(owner), pa.array(at, pa.int32()),
+            yield pa.RecordBatch.from_arrays([part.column("__id").take(owner), part.column("__print").take(owner), pa.array(at, pa.int32()),
                                               pa.array(after, pa.bool_()), pa.array(words, pa.binary())], [*place, "words"])
 
     kind = edges.schema["id"].dataType.simpleString()
-    seen = _with_list(docs, asked, id_col, text_col).mapInArrow(look, f"first_id {kind}, first_size int, first_at int, after boolean, words binary")
+    seen = _with_list(docs, asked, id_col, text_col).mapInArrow(look, f"first_id {kind}, first_print bigint, first_at int, after boolean, words binary")
     return (edges.join(seen.groupBy(*place).agg(F.min("words").alias("words")), place)
-            .groupBy("id", "size").agg(F.collect_list(F.struct("at", "after", "least", "words")).alias("edges")))
+            .groupBy("id", "print").agg(F.collect_list(F.struct("at", "after", "least", "words")).alias("edges")))
 
 
 def stretches(text: bytes, edges: list[dict]) -> list[dict[str, int]]:
@@ -184,7 +184,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     separate stretches cut) as last columns.
 
     All rows stay, with all their columns; a text that repeats nothing is unchanged.  Null texts
-    and rows without an id stay as they are.  Rows equal in id and text size are one document.
+    and rows without an id stay as they are.  Rows that repeat an id are documents of their own unless
+    their texts are equal too; then both are cut alike.
     """
     rows = _with_list(docs, repeated_stretches(docs, id_col, text_col, least_words), id_col, text_col)
     given = docs.columns
