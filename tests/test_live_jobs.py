@@ -23,6 +23,15 @@ from vigil.streaming.rule_intake import current_rules, take_in_rules
 MINUTE = 60_000
 
 
+@pytest.fixture(autouse=True)
+def few_partitions(spark):
+    """Each partition of each state is a store of its own, opened in every batch."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def _job(spark, folder, **sources):
     os.makedirs(folder / "beats", exist_ok=True)
     return live.LiveJob(spark, {"folder": str(folder), "points": str(folder / "points"),
@@ -41,15 +50,15 @@ def test_template_alarms_do_not_depend_on_batches_and_come_in_silence(spark, dat
     templates = _template(spark, [("High", {"condition": "temperature > 40"}), (tpl.UNREACHABLE_ALERT, {"missed_uplink_count": "3"})])
     templates.write.parquet(str(tmp_path / "templates"))
     found = []
-    for name, cuts in (("one", [(1, 2, 3, 4, 5, 6)]), ("many", [(1, 2), (3,), (4, 5), (3, 6)])):
+    for name, cuts in (("one", [(1, 2, 3, 4, 5, 6)]), ("many", [(1, 2, 3), (3, 4, 5, 6)])):
         folder = tmp_path / name
         job = _job(spark, folder, uplinks={"format": "parquet", "path": str(folder / "source"), "holds": "uplinks"}, templates=str(tmp_path / "templates"))
         for ids in cuts:
             up.where(F.col("ingest_id").isin(*ids)).coalesce(1).write.mode("append").parquet(str(folder / "source"))
             live.run_template_alarms(job)
         before = live.template_alarm_rows(job).where("kind = 'missed_uplink'").count()
-        # Every device is silent: only the heartbeat moves the clock, twice.
-        for minute in (40, 60):
+        # Every device is silent: only the heartbeat moves the clock, in one or two steps.
+        for minute in (40, 60)[name == "one":]:
             _beat(spark, folder, T0 + minute * MINUTE)
             live.run_template_alarms(job)
         rows = live.template_alarm_rows(job).select("kind", "ingest_id", "is_created", "alert_ms").collect()
