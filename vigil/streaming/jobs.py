@@ -3,7 +3,7 @@
 Sinks are Parquet tables partitioned by micro-batch id.  A batch becomes visible as a whole, so a
 micro-batch replayed after a failure either finds its output and writes nothing, or writes all of it:
 restarts from the checkpoint neither lose nor repeat rows, and nothing already written is ever removed.
-Stateful de-duplication of replayed copies is Spark's own (`dropDuplicatesWithinWatermark`).
+Copies of an event are left out where it lands (`vigil.streaming.admission`).
 """
 
 from __future__ import annotations
