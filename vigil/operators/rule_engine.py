@@ -1,19 +1,19 @@
 """Evaluating condition and inactivity rules over events.
 
-Plan for condition rules (one scan, one shuffle for any number of rules):
+Plan for condition rules (one scan for any number of rules):
 
-1. Rules are grouped into *populations*: rows sharing key expressions and device scope see
-   the same frame members, so they share partitions.
+1. Rules are grouped into *populations*: rules sharing key expressions, device scope and length of
+   time frame see the same frame members, so they share partitions.
 2. Each event is fanned out, in one projection, to the populations whose scope it is in and
    whose Boolean keys it passes, with that population's key label.
 3. Rows are partitioned by (population, label, part).  `part` splits keys so that one hot key
    does not become one task: single-event populations use the event id, time-frame populations
-   use a time bucket (each row is copied forward into the buckets whose frames can reach it),
-   and only populations with last-N frames keep a whole key together.
+   blocks as long as the frame (`vigil.operators.time_frames`), and populations with last-N frames
+   time buckets, each with the few events before it.
 4. Replayed copies are dropped inside the partition (they are adjacent in time order).
-5. One window per distinct (measure text, frame) serves every rule using it.
+5. Measures that rules share are computed once.
 6. Each rule's condition and message are evaluated with its measure names bound to those
-   window columns; only rows whose rule version is in force at the event's time are emitted.
+   columns; only rows whose rule version is in force at the event's time are emitted.
 
 The per-rule expressions are generated as SQL text from the rule's own Spark SQL and quoted
 literals, so a rule table of any size costs one parse per stage rather than one remote call
@@ -24,14 +24,16 @@ from __future__ import annotations
 
 from collections import OrderedDict
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.expressions import (bind_names, frame_aggregates, identifiers, render_template_sql,
+from vigil.functions.expressions import (bind_names, frame_aggregates, identifiers, quote_ident, render_template_sql,
                                          split_placeholders, sql_string)
 from vigil.operators.frames import split_by_bucket
 from vigil.operators.rules import RuleBook, RuleRow
 from vigil.operators.sequence import DEFAULT_BUCKET_MS, with_next_time
+from vigil.operators.time_frames import TimeFrames, block_sql
 
 T = "received_at"
 ID = "ingest_id"
@@ -39,8 +41,8 @@ PARTITION = "PARTITION BY __pop, __label, __part"
 
 
 class Population:
-    """Rules whose frames hold the same events: same key expressions and, unless the key
-    contains the device expression (then a frame never mixes devices), the same scope."""
+    """Rules whose frames hold the same events: same key expressions, same length of time frame and,
+    unless the key contains the device expression (then a frame never mixes devices), the same scope."""
 
     def __init__(self, index: int, rows: list[RuleRow], mixed: bool = False):
         self.index = index
@@ -55,25 +57,24 @@ class Population:
 
     @property
     def wants_sql(self) -> str:
-        """An event belongs to the population when some rule of it wants the event."""
-        tests = sorted({r.wants_sql() for r in self.rows})
+        """An event belongs to the population when some rule of it wants the event, or can have it in a frame."""
+        spans: dict[str, set] = {}
+        for r in self.rows:
+            spans.setdefault(r.wants_sql(), set()).add((r.from_ms - self.window, r.to_ms) if not self.needs_key_order else None)
+        tests = []
+        for wants, times in sorted(spans.items()):
+            when = " OR ".join(f"({T} >= {first} AND {T} < {end})" for first, end in joined_spans(times)) if None not in times else "true"
+            tests.append(f"(({when}) AND {wants})")
         return "(" + " OR ".join(tests) + ")"
 
-    def bucket(self, bucket_ms: int) -> int:
-        """Time bucket for splitting keys: copies into later buckets stay under a quarter."""
-        return max(bucket_ms, 4 * self.max_window)
-
     @property
     def needs_key_order(self) -> bool:
-        return any(r.frame[0] == "rows" and r.frame[1] > 1 for r in self.rows)
-
-    @property
-    def max_window(self) -> int:
-        return max([r.frame[1] for r in self.rows if r.frame[0] == "range"] or [0])
+        return self.max_count > 1
 
     @property
-    def single_event(self) -> bool:
-        return all(r.frame == ("rows", 1) for r in self.rows)
+    def window(self) -> int:
+        """The length of its time frames (0 when it has none)."""
+        return self.sample.frame[1] if self.sample.frame[0] == "range" else 0
 
     @property
     def max_count(self) -> int:
@@ -81,54 +82,50 @@ class Population:
         return max([r.frame[1] for r in self.rows if r.frame[0] == "rows"] or [1])
 
 
+def joined_spans(spans: set[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans of time, those that touch or overlap as one."""
+    out: list[tuple[int, int]] = []
+    for first, end in sorted(spans):
+        if out and first <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((first, end))
+    return out
+
+
 def populations(rows: list[RuleRow]) -> list[Population]:
     groups: "OrderedDict[tuple, list[RuleRow]]" = OrderedDict()
+    single = []
     for r in sorted(rows, key=lambda r: (r.rule_id, r.version, r.from_ms, r.row_key)):
+        if r.frame == ("rows", 1):
+            single.append(r)
+            continue
         device_keyed = r.device_expr is not None and r.device_expr in r.key_exprs and r.device_ok
-        if device_keyed or r.scope is None:
-            key = (tuple(r.key_exprs), tuple(r.bool_keys), None, None)
-        else:
-            key = (tuple(r.key_exprs), tuple(r.bool_keys), r.device_expr, r.scope)
-        groups.setdefault(key, []).append(r)
-    framed = [g for g in groups.values() if not all(r.frame == ("rows", 1) for r in g)]
-    single = [r for g in groups.values() if all(r.frame == ("rows", 1) for r in g) for r in g]
-    out = [Population(i, g) for i, g in enumerate(framed)]
+        scope = (None, None) if device_keyed or r.scope is None else (r.device_expr, r.scope)
+        groups.setdefault((tuple(r.key_exprs), tuple(r.bool_keys), *scope, r.window_ms), []).append(r)
+    out = [Population(i, g) for i, g in enumerate(groups.values())]
     if single:
         out.append(Population(len(out), single, mixed=True))
     return out
 
 
-# Time frames at least this wide are only walked for the populations that use them.
-GATED_FRAME_MS = 60_000
-
-
-def frame_sql(frame: tuple[str, int], gate: str | None = None) -> str:
-    """The OVER clause of a trailing frame that ends at the current event.
-
-    With a gate column, rows of populations that do not use this frame sit in partitions of
-    their own (one row each), so a wide frame is only walked where a rule needs it (Spark
-    re-aggregates a sliding frame's buffer per row).  No shuffle is added: hash partitioning
-    on (population, label, part) already clusters the finer key; only a sort is added.
-    """
-    part = PARTITION + (f", {gate}" if gate else "")
-    kind, size = frame
-    if kind == "range":
-        return f"OVER ({part} ORDER BY {T} RANGE BETWEEN {size} PRECEDING AND CURRENT ROW)"
-    return f"OVER ({part} ORDER BY {T}, {ID} ROWS BETWEEN {size - 1} PRECEDING AND CURRENT ROW)"
+def frame_sql(frame: tuple[str, int]) -> str:
+    """The OVER clause of a last-N frame that ends at the current event."""
+    return f"OVER ({PARTITION} ORDER BY {T}, {ID} ROWS BETWEEN {frame[1] - 1} PRECEDING AND CURRENT ROW)"
 
 
 def fan_out_populations(events: DataFrame, pops: list[Population], bucket_ms: int) -> DataFrame:
     """One row per (event, population wanting it, part); copies of events are kept here."""
     entries = []
     for p in pops:
-        s = p.sample
-        if p.single_event:
+        if p.mixed:
             parts, home = f"array({ID})", ID
+        elif p.needs_key_order:
+            home = f"CAST(floor({T} / {bucket_ms}) AS BIGINT)"
+            parts = f"array({home})"
         else:
-            size = p.bucket(bucket_ms)
-            home_bucket = f"CAST(floor({T} / {size}) AS BIGINT)"
-            last = f"CAST(floor(({T} + {p.max_window}) / {size}) AS BIGINT)"
-            parts, home = f"sequence({home_bucket}, {last})", home_bucket
+            home = block_sql(T, p.window)
+            parts = f"array({home}, {home} + 1)"
         entries.append(f"CASE WHEN {p.wants_sql} THEN named_struct('pop', {p.index}, "
                        f"'label', {p.label_sql()}, 'parts', {parts}, 'home', {home}) END")
     fanned = events.selectExpr("*", f"explode(array({', '.join(entries)})) AS __fan").where("__fan IS NOT NULL")
@@ -136,6 +133,24 @@ def fan_out_populations(events: DataFrame, pops: list[Population], bucket_ms: in
         "* EXCEPT (__fan)", "__fan.pop AS __pop", "__fan.label AS __label", "__part = __fan.home AS __home")
 
 
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """Equal ingest_id means equal row, so copies sit side by side."""
+    return (rows.selectExpr("*", f"lag({ID}) OVER ({PARTITION} ORDER BY {T}, {ID}) AS __prev_id")
+            .where(f"__prev_id IS NULL OR __prev_id != {ID}").drop("__prev_id"))
+
+
+def _columns_in(events: DataFrame, texts: list[str]) -> list[str]:
+    """The columns of `events` that SQL texts can refer to, with the event's id and time."""
+    names = {name.lower() for name in {T, ID}.union(*map(identifiers, texts))}
+    return [c for c in events.columns if c.lower() in names]
+
+
+def _texts_after_framing(rows: list[RuleRow]) -> list[str]:
+    """What is evaluated on an event once its measures are known."""
+    return [t for r in rows for t in (r.condition or "", r.device_expr or "", *r.key_exprs,
+                                      *[t for is_expr, t in split_placeholders(r.detail or "") if is_expr])]
+
+
 def evaluate_condition_rules(events: DataFrame, book: RuleBook,
                              bucket_ms: int = DEFAULT_BUCKET_MS,
                              with_detail: bool = True, held: list | None = None, with_members: bool = False) -> DataFrame:
@@ -145,9 +160,9 @@ def evaluate_condition_rules(events: DataFrame, book: RuleBook,
     null), frame_size, detail (only where cond is true) and, with `with_members`, members: a
     number that tells sets of events in the frame apart.
 
-    When last-N rules exist, the partitioned fan-out is persisted (memory, spilling to disk) so
-    that the carry into later buckets and the frames themselves read the events once; the
-    persisted frame is appended to `held` so that a caller can release it when done.
+    When last-N rules exist, the columns that rules read and the events of those rules are persisted
+    (memory, spilling to disk), so that the events are read once; the persisted frames are appended to
+    `held` so that a caller can release them when done.
     """
     rows = book.valid("condition")
     schema = ("rule_id STRING, version BIGINT, ingest_id BIGINT, received_at BIGINT, label STRING, "
@@ -155,61 +170,63 @@ def evaluate_condition_rules(events: DataFrame, book: RuleBook,
     if not rows:
         return events.sparkSession.createDataFrame([], schema)
     pops = populations(rows)
-    # Columns that rules can still read after the fan-out (the rest is dropped before rows are
-    # copied, shuffled and held).
-    later = {T, ID}
-    for p in pops:
-        for r in p.rows:
-            texts = [*r.measures.values(), r.condition or "", *[t for e, t in split_placeholders(r.detail or "") if e]]
-            if p.mixed:
-                texts += list(r.key_exprs)
-            if p.mixed or r.scope is not None:
-                texts.append(r.device_expr or "")
-            for t in texts:
-                later |= identifiers(t)
-    keep = [c for c in events.columns if c in later or c.lower() in {x.lower() for x in later}]
-    fanned = fan_out_populations(events, pops, bucket_ms).select(*keep, "__pop", "__label", "__part", "__home")
-    counted = {p.index: p.max_count for p in pops if p.max_count > 1}
-    n1 = ("CASE __pop " + " ".join(f"WHEN {i} THEN {n - 1}" for i, n in counted.items()) + " ELSE 0 END"
-          if counted else None)
-    only = f"__pop IN ({', '.join(str(i) for i in counted)})" if counted else "true"
-    fanned = split_by_bucket(fanned, ["__pop", "__label"], n1, T, ID, only, held)
-
-    # Drop replayed copies (equal ingest_id means equal row, so copies sit side by side), and
-    # context rows that arrive both as a time-frame copy and as carry.
-    fanned = (fanned.selectExpr("*", f"lag({ID}) OVER ({PARTITION} ORDER BY {T}, {ID}) AS __prev_id")
-              .where(f"__prev_id IS NULL OR __prev_id != {ID}")
-              .drop("__prev_id"))
-
-    # One window column per distinct (measure text, frame) and per distinct frame for sizes.
-    slots: "OrderedDict[tuple, str]" = OrderedDict()
-    sizes: "OrderedDict[tuple, str]" = OrderedDict()
-    for r in rows:
-        sizes.setdefault(r.frame, f"__size{len(sizes)}")
-        for name in r.measure_names:
-            slots.setdefault((r.measures[name], r.frame), f"__slot{len(slots)}")
-    users: dict = {}
+    counted = [p for p in pops if p.needs_key_order]
+    timed = [p for p in pops if not p.needs_key_order]
+    events = events.select(*_columns_in(events, [*_texts_after_framing(rows), *[m for r in rows for m in r.measures.values()]]))
+    if counted and timed:
+        events = events.persist(StorageLevel.MEMORY_AND_DISK)
+        if held is not None:
+            held.append(events)
+    measured = [measure(events, chosen, bucket_ms, held, with_members)
+                for measure, chosen in ((_timed_measures, timed), (_counted_measures, counted)) if chosen]
+    results = [_rule_results(*found, with_detail, with_members) for found in measured]
+    return results[0] if len(results) == 1 else results[0].unionByName(results[1])
+
+
+MEMBERS = f"sum(CAST(xxhash64({ID}) AS DECIMAL(20,0)))"
+
+
+def _users(pops: list[Population], with_members: bool) -> dict[tuple, set[int]]:
+    """The populations that use each (measure text, frame); frame sizes are measures as well."""
+    users: dict[tuple, set[int]] = {}
     for p in pops:
         for r in p.rows:
-            users.setdefault(r.frame, set()).add(p.index)
-    gates = {}
-    for fr, idx in sorted(users.items()):
-        if fr[0] == "range" and fr[1] >= GATED_FRAME_MS and len(idx) < len(pops):
-            gates[fr] = (f"__gate{len(gates)}",
-                         f"CASE WHEN __pop IN ({', '.join(map(str, sorted(idx)))}) THEN 0L ELSE {ID} END")
-    if gates:
-        fanned = fanned.selectExpr("*", *[f"{sql} AS {name}" for name, sql in gates.values()])
-
-    def over(fr):
-        return frame_sql(fr, gates[fr][0] if fr in gates else None)
-
-    windowed = fanned.selectExpr(
-        "*",
-        *[f"count(1) {over(fr)} AS {c}" for fr, c in sizes.items()],
-        *[f"sum(CAST(xxhash64({ID}) AS DECIMAL(20,0))) {over(fr)} AS {c}_members" for fr, c in sizes.items() if with_members],
-        *[f"{frame_aggregates(text, over(fr))} AS {c}" for (text, fr), c in slots.items()],
-    ).where("__home")
-
+            for text in [*r.measures.values(), "count(1)", *[MEMBERS] * with_members]:
+                users.setdefault((text, r.frame), set()).add(p.index)
+    return users
+
+
+def _timed_measures(events: DataFrame, pops: list[Population], bucket_ms: int, held: list | None, with_members: bool):
+    """Events of rules over time frames or single events with their measures: the rows, `pops`, and the column of each (text, frame)."""
+    frames = TimeFrames(events, "__pop", ["__pop", "__label", "__part"], T, ID)
+    values = {use: frames.measure(use[0], use[1][1] if use[1][0] == "range" else 0, groups)
+              for use, groups in _users(pops, with_members).items()}
+    names = {value: f"__slot{i}" for i, value in enumerate(dict.fromkeys(values.values()))}
+    reach = " ".join(f"WHEN {p.index} THEN {p.window}" for p in pops)
+    later = _columns_in(events, _texts_after_framing([r for p in pops for r in p.rows]))
+    if frames.walks:
+        columns = [quote_ident(c) for c in events.columns]
+    else:
+        # In the block after its own an event counts by its arguments only.
+        columns = [T, ID, *[f"CASE WHEN __home THEN {quote_ident(c)} END AS {quote_ident(c)}" for c in later if c not in (T, ID)]]
+    fanned = fan_out_populations(events, pops, bucket_ms).selectExpr(
+        *columns, "__pop", "__label", "__part", "__home", f"CASE WHEN __home THEN {T} - CASE __pop {reach} END ELSE {T} END AS __back", *frames.arguments())
+    dealt = split_by_bucket(fanned, ["__pop", "__label"], None, T, ID)
+    found = frames.with_parts(_without_copies(dealt)).selectExpr("*", *[f"{value} AS {name}" for value, name in names.items()]).where("__home")
+    return found, pops, {use: names[value] for use, value in values.items()}
+
+
+def _counted_measures(events: DataFrame, pops: list[Population], bucket_ms: int, held: list | None, with_members: bool):
+    """As `_timed_measures`, for last-N frames."""
+    n1 = "CASE __pop " + " ".join(f"WHEN {p.index} THEN {p.max_count - 1}" for p in pops) + " END"
+    dealt = split_by_bucket(fan_out_populations(events, pops, bucket_ms), ["__pop", "__label"], n1, T, ID, held=held)
+    slots = {use: f"__slot{i}" for i, use in enumerate(_users(pops, with_members))}
+    found = _without_copies(dealt).selectExpr("*", *[f"{frame_aggregates(text, frame_sql(frame))} AS {name}" for (text, frame), name in slots.items()])
+    return found.where("__home"), pops, slots
+
+
+def _rule_results(measured: DataFrame, pops: list[Population], slots: dict[tuple, str], with_detail: bool, with_members: bool) -> DataFrame:
+    """Each rule in force on the events of its population."""
     branches = []
     for p in pops:
         results = []
@@ -220,13 +237,13 @@ def evaluate_condition_rules(events: DataFrame, book: RuleBook,
             label = r.label_sql() if p.mixed else "__label"
             result = (f"named_struct('rule_id', {sql_string(r.rule_id)}, 'version', CAST({r.version} AS BIGINT), "
                       f"'key_def', {sql_string(r.key_def)}, 'label', {label}, 'cond', {cond}, "
-                      f"'frame_size', {sizes[r.frame]}, 'detail', CASE WHEN {cond} THEN {detail} END"
-                      + (f", 'members', CAST({sizes[r.frame]}_members AS DECIMAL(38,0)))" if with_members else ")"))
+                      f"'frame_size', {slots[('count(1)', r.frame)]}, 'detail', CASE WHEN {cond} THEN {detail} END"
+                      + (f", 'members', CAST({slots[(MEMBERS, r.frame)]} AS DECIMAL(38,0)))" if with_members else ")"))
             applies = f"{r.in_force_sql(T)} AND {r.wants_sql() if p.mixed else r.in_scope_sql()}"
             results.append(f"CASE WHEN {applies} THEN {result} END")
         branches.append(f"WHEN {p.index} THEN array({', '.join(results)})")
     chooser = "CASE __pop " + " ".join(branches) + " END"
-    out = windowed.selectExpr(ID, T, f"explode({chooser}) AS r").where("r IS NOT NULL")
+    out = measured.selectExpr(ID, T, f"explode({chooser}) AS r").where("r IS NOT NULL")
     return out.selectExpr("r.rule_id", "r.version", ID, T, "r.label", "r.key_def", "r.cond",
                           "r.frame_size", "r.detail", *(["r.members"] if with_members else []))
 
