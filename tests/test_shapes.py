@@ -35,3 +35,9 @@ def test_envelopes_odd_bodies(spark):
     assert rows == [(3, 0, "Circle", " red", 4, None, None), (3, 2, None, None, None, None, None)]
     bad = sorted((r["batch_id"], r["reason"]) for r in unreadable_envelopes(files).collect())
     assert bad == [(1, "unparseable"), (2, "no_data_array")]
+
+
+def test_any_batch_number_can_be_framed(spark):
+    body = json.dumps({"data": [dict(shape="circle", border="red", x=9, y=1, color="blue")]})
+    files = _files(spark, [body]).selectExpr("9000000000000000000 + batch_id AS batch_id", "published_at", "source", "body")
+    assert [(r.rule_id, r.batch_id, r.sx) for r in shape_rule_alerts(load_shape_envelopes(files)).collect()] == [(1, 9 * 10**18, 9)]

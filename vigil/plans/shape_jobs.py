@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import frames as fr
+from vigil.operators.frames import split_by_bucket
+from vigil.operators.time_frames import TimeFrames
 from vigil.sources import decode
 from vigil.sources.tables import read_table
 
@@ -24,23 +25,16 @@ def shape_rule_alerts(events: DataFrame, rules=SHAPE_RULES) -> DataFrame:
     for rule_id, keys, window, _ in rules:
         test = " AND ".join(f"coalesce(({k}), false)" for k in keys)
         entries.append(f"CASE WHEN {test} THEN {rule_id} END")
-    staged = (events.withColumn("__eid", F.col("batch_id") * F.lit(1 << 31) + F.col("pos"))
+    staged = (events.withColumn("__eid", F.struct("batch_id", "pos"))
               .selectExpr("*", f"explode(filter(array({', '.join(entries)}), x -> x IS NOT NULL)) AS rule_id"))
-    reach = max(w for _, _, w, _ in rules)
-    # Frames differ per rule, so each rule's frame is computed and then picked by rule id.
-    measures = []
-    for rule_id, _, window, _ in rules:
-        measures.append((f"__sx{rule_id}", "sum(x)", fr.time_frame(window)))
-        measures.append((f"__sy{rule_id}", "sum(y)", fr.time_frame(window)))
-    out = fr.framed(staged, ["rule_id"], measures, t="event_ms", tiebreak="__eid",
-                    bucket_ms=max(reach * 4, 3_600_000))
-    sx = F.col("__sx1")
-    sy = F.col("__sy1")
-    for rule_id, _, _, cond in rules:
-        rx, ry = F.col(f"__sx{rule_id}"), F.col(f"__sy{rule_id}")
-        sx = F.when(F.col("rule_id") == rule_id, rx).otherwise(sx)
-        sy = F.when(F.col("rule_id") == rule_id, ry).otherwise(sy)
-    out = out.withColumn("sx", sx.cast("long")).withColumn("sy", sy.cast("long"))
+    frames = TimeFrames(staged, "rule_id", ["rule_id", "__part"], "event_ms", "__eid")
+    sums = {c: [frames.measure(f"sum({c})", window, [rule_id]) for rule_id, _, window, _ in rules][0] for c in ("x", "y")}
+    dealt = frames.in_blocks(staged.select("rule_id", "batch_id", "pos", "event_ms", "__eid", "x", "y"), {rule_id: window for rule_id, _, window, _ in rules})
+    dealt = split_by_bucket(dealt, ["rule_id"], None, "event_ms", "__eid")
+    over = "OVER (PARTITION BY rule_id, __part ORDER BY event_ms, __eid)"
+    once = dealt.selectExpr("*", f"lag(__eid) {over} AS __prev").where("__prev IS NULL OR __prev != __eid")
+    out = frames.with_parts(once).where("__home").selectExpr(
+        "rule_id", "batch_id", "pos", "event_ms", *[f"CAST({value} AS BIGINT) AS s{c}" for c, value in sums.items()])
     conds = " ".join(f"WHEN {rule_id} THEN coalesce({cond}, false)" for rule_id, _, _, cond in rules)
     return (out.selectExpr("*", f"CASE rule_id {conds} END AS __fires").where("__fires")
             .select(F.col("rule_id").cast("int").alias("rule_id"), "batch_id", "pos", "event_ms", "sx", "sy"))
