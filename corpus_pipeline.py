@@ -45,8 +45,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document."""
-    return encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    """Token ids of each document, and the bytes that they decode to."""
+    return encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"), decode=True)
 
 
 STAGES = [
