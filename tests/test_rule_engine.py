@@ -119,3 +119,20 @@ def test_a_measure_that_takes_no_frame_stops_only_its_own_rule(spark, data_root)
         rule("count", "count(*)"), rule("slope", "regr_slope(fCnt, fPort)"), rule("histogram", "histogram_numeric(fPort, 3)")])
     assert {r.rule_id for r in book.rows if not r.valid} == {"histogram"}
     assert {(r["rule_id"], r["ingest_id"]) for r in cand.where("cond").collect()} == {("count", 1), ("count", 2), ("count", 3), ("slope", 2), ("slope", 3)}
+
+
+def test_rules_are_worked_out_once_for_each_event(spark, data_root):
+    """No rule stands in a generator, which isn't compiled, or in a filter that Spark infers from one."""
+    ev = [dict(ingest_id=1, devEUI="a", received_at=T0), dict(ingest_id=2, devEUI="a", received_at=T0 + 10)]
+    _, cand = _alerts(spark, data_root, ev, [
+        dict(rule_id="many", window_ms=1000, measures={"n": "count(*)"}, condition="n > 1", detail="@ n @"), dict(rule_id="alone", condition="devEUI = 'a'")])
+    plan = cand._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    assert not [line for line in plan if line.lstrip(" :+-").startswith(("Generate", "Filter")) and "named_struct" in line]
+    assert sorted((r.rule_id, r.ingest_id, r.frame_size, r.cond) for r in cand.collect()) == [
+        ("alone", 1, 1, True), ("alone", 2, 1, True), ("many", 1, 1, False), ("many", 2, 2, True)]
+
+
+def test_copies_count_once_for_rules_without_measures(spark, data_root):
+    ev = [dict(ingest_id=1, devEUI="a", received_at=T0)] * 3  # copies made up for the test
+    _, cand = _alerts(spark, data_root, ev, [dict(rule_id="r", condition="devEUI = 'a'", detail="@ devEUI @")])
+    assert [(r.ingest_id, r.frame_size, r.detail) for r in cand.collect()] == [(1, 1, "a")]
