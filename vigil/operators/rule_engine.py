@@ -7,7 +7,8 @@ Plan for condition rules (one scan for any number of rules):
 2. Each event is fanned out, in one projection, to the populations whose scope it is in and
    whose Boolean keys it passes, with that population's key label.
 3. Rows are partitioned by (population, label, part).  `part` splits keys so that one hot key
-   does not become one task: single-event populations use the event id, time-frame populations
+   does not become one task: single-event populations use the event id (they are not framed at all
+   when their rules have no measures), time-frame populations
    blocks as long as the frame (`vigil.operators.time_frames`), and populations with last-N frames
    time buckets, each with the few events before it.
 4. Replayed copies are dropped inside the partition (they are adjacent in time order).
