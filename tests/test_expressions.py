@@ -23,3 +23,12 @@ def test_bind_names_and_labels(spark):
     assert out["c"] is True
     assert out["label"] == "{s=1;n=null;s > 0=true}"
     assert df.selectExpr(f"{key_label_sql([])} AS l").first()["l"] == "{}"
+
+
+def test_names_are_bound_as_columns_unless_they_may_mean_something_else(spark):
+    df = spark.createDataFrame([(7, 5.0, [1, 9])], "s INT, v DOUBLE, xs ARRAY<INT>")
+    bound = lambda sql, name="s": bind_names(sql, [(name, "v")])
+    assert "transform" not in bound("s > 4 AND s < 6 OR `s` IS NULL")
+    for sql, name, value in (("s > 4 AND S < 6", "s", True), ("concat('s', s)", "s", "s5.0"), ("exists(xs, s -> s = 9)", "s", True), ("named_struct('s', 3).s + s", "s", 8.0),
+                             ("struct(xs[0] AS s).s", "s", 1), ("1L + xs[0]", "l", 2), ("CAST(double AS double)", "double", 5.0), ("r'a' = 'a'", "r", True)):
+        assert df.selectExpr(f"{bound(sql, name)} AS c").first()["c"] == value, sql

@@ -136,3 +136,13 @@ def test_copies_count_once_for_rules_without_measures(spark, data_root):
     ev = [dict(ingest_id=1, devEUI="a", received_at=T0)] * 3  # copies made up for the test
     _, cand = _alerts(spark, data_root, ev, [dict(rule_id="r", condition="devEUI = 'a'", detail="@ devEUI @")])
     assert [(r.ingest_id, r.frame_size, r.detail) for r in cand.collect()] == [(1, 1, "a")]
+
+
+def test_frames_hold_only_what_rules_read_of_their_events(spark, data_root):
+    up = uplinks(spark, data_root, [dict(devEUI="a", received_at=T0 + i, object={"humidity": str(i)}) for i in range(1, 6)])
+    book = RuleBook.load(rules(spark, data_root, [dict(rule_id="r", condition="s > fPort OR s > 5", event_count=3, detail="@ s @",
+                                                       measures={"s": "sum(CAST(object['humidity'] AS INT))"})]), up)
+    held = []
+    found = rule_engine.rule_alerts(up, book, held=held)
+    assert sorted((r.ingest_id, r.frame_size, r.detail) for r in found.collect()) == [(2, 3, "6"), (3, 3, "9"), (4, 3, "12")]
+    assert held and not {"object", "rxInfo", "data"} & {name for rows in held for name in rows.columns}

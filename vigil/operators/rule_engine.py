@@ -26,20 +26,22 @@ from __future__ import annotations
 from collections import OrderedDict
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.expressions import (bind_names, frame_aggregates, identifiers, quote_ident, render_template_sql,
+from vigil.functions.expressions import (bind_names, identifiers, quote_ident, render_template_sql,
                                          split_placeholders, sql_string)
 from vigil.operators.frames import split_by_bucket
 from vigil.operators.rules import RuleBook, RuleRow
 from vigil.operators.sequence import DEFAULT_BUCKET_MS, with_next_time
 from vigil.operators.time_frames import TimeFrames, block_sql
+from vigil.session import compile_in_pieces
 
 T = "received_at"
 ID = "ingest_id"
-PARTITION = "PARTITION BY __pop, __label, __part"
+# Rows are compared by the first of these alone where that is enough, so the one with most values comes first.
+GROUP = ["__part", "__pop", "__label"]
+PARTITION = f"PARTITION BY {', '.join(GROUP)}"
 ID_GROUPS = 4096  # groups of event ids in which copies are looked for
 
 
@@ -163,42 +165,40 @@ def _columns_in(events: DataFrame, texts: list[str]) -> list[str]:
     return [c for c in events.columns if c.lower() in names]
 
 
-def _texts_after_framing(rows: list[RuleRow]) -> list[str]:
+def _texts_after_framing(pops: list[Population]) -> list[str]:
     """What is evaluated on an event once its measures are known."""
-    return [t for r in rows for t in (r.condition or "", r.device_expr or "", *r.key_exprs,
-                                      *[t for is_expr, t in split_placeholders(r.detail or "") if is_expr])]
+    return [t for p in pops for r in p.rows for t in (
+        r.condition or "", r.device_expr or "", *(r.key_exprs if p.mixed else []),
+        *[t for is_expr, t in split_placeholders(r.detail or "") if is_expr])]
 
 
 def evaluate_condition_rules(events: DataFrame, book: RuleBook,
                              bucket_ms: int = DEFAULT_BUCKET_MS,
-                             with_detail: bool = True, held: list | None = None, with_members: bool = False) -> DataFrame:
-    """Per (rule version in force, event wanting it): the condition's value and the frame size.
+                             with_detail: bool = True, held: list | None = None, with_members: bool = False,
+                             fired_only: bool = False, with_label: bool = True) -> DataFrame:
+    """Per (rule version in force, event wanting it): the condition's value and the frame size; with `fired_only`, only where it is true.
 
     Columns: rule_id, version, ingest_id, received_at, label, key_def, cond (Boolean, may be
     null), frame_size, detail (only where cond is true) and, with `with_members`, members: a
     number that tells sets of events in the frame apart.
 
-    When last-N rules exist, the columns that rules read and the events of those rules are persisted
-    (memory, spilling to disk), so that the events are read once; the persisted frames are appended to
-    `held` so that a caller can release them when done.
+    When last-N rules exist, what these need of the events is persisted (memory, spilling to disk); the
+    persisted frames are appended to `held` so that a caller can release them when done.  Rules over time
+    frames, last-N rules and rules without measures each read the columns of `events` that they use.
     """
     rows = book.valid("condition")
     schema = ("rule_id STRING, version BIGINT, ingest_id BIGINT, received_at BIGINT, label STRING, "
               "key_def STRING, cond BOOLEAN, frame_size BIGINT, detail STRING" + (", members DECIMAL(38,0)" if with_members else ""))
     if not rows:
         return events.sparkSession.createDataFrame([], schema)
+    compile_in_pieces(events.sparkSession)
     pops = populations(rows)
     counted = [p for p in pops if p.needs_key_order]
     timed = [p for p in pops if not p.needs_key_order and not p.unmeasured]
     plain = [p for p in pops if p.unmeasured]
-    events = events.select(*_columns_in(events, [*_texts_after_framing(rows), *[m for r in rows for m in r.measures.values()]]))
-    if len([chosen for chosen in (timed, counted, plain) if chosen]) > 1:
-        events = events.persist(StorageLevel.MEMORY_AND_DISK)
-        if held is not None:
-            held.append(events)
     measured = [measure(events, chosen, bucket_ms, held, with_members)
                 for measure, chosen in ((_timed_measures, timed), (_counted_measures, counted), (_plain_events, plain)) if chosen]
-    results = [_rule_results(*found, with_detail, with_members) for found in measured]
+    results = [_rule_results(*found, with_detail, with_members, fired_only, with_label) for found in measured]
     return reduce(DataFrame.unionByName, results)
 
 
@@ -217,12 +217,12 @@ def _users(pops: list[Population], with_members: bool) -> dict[tuple, set[int]]:
 
 def _timed_measures(events: DataFrame, pops: list[Population], bucket_ms: int, held: list | None, with_members: bool):
     """Events of rules over time frames or single events with their measures: the rows, `pops`, and the column of each (text, frame)."""
-    frames = TimeFrames(events, "__pop", ["__pop", "__label", "__part"], T, ID)
+    frames = TimeFrames(events, "__pop", GROUP, T, ID)
     values = {use: frames.measure(use[0], use[1][1] if use[1][0] == "range" else 0, groups)
               for use, groups in _users(pops, with_members).items()}
     names = {value: f"__slot{i}" for i, value in enumerate(dict.fromkeys(values.values()))}
     reach = " ".join(f"WHEN {p.index} THEN {p.window}" for p in pops)
-    later = _columns_in(events, _texts_after_framing([r for p in pops for r in p.rows]))
+    later = _columns_in(events, _texts_after_framing(pops))
     if frames.walks:
         columns = [quote_ident(c) for c in events.columns]
     else:
@@ -238,9 +238,14 @@ def _timed_measures(events: DataFrame, pops: list[Population], bucket_ms: int, h
 def _counted_measures(events: DataFrame, pops: list[Population], bucket_ms: int, held: list | None, with_members: bool):
     """As `_timed_measures`, for last-N frames."""
     n1 = "CASE __pop " + " ".join(f"WHEN {p.index} THEN {p.max_count - 1}" for p in pops) + " END"
-    dealt = split_by_bucket(fan_out_populations(events, pops, bucket_ms), ["__pop", "__label"], n1, T, ID, held=held)
-    slots = {use: f"__slot{i}" for i, use in enumerate(_users(pops, with_members))}
-    found = _without_copies(dealt).selectExpr("*", *[f"{frame_aggregates(text, frame_sql(frame))} AS {name}" for (text, frame), name in slots.items()])
+    frames = TimeFrames(events, "__pop", GROUP, T, ID)
+    measures = {use: frames.over(use[0], frame_sql(use[1]), groups) for use, groups in _users(pops, with_members).items()}
+    columns = events.columns if frames.walks else _columns_in(events, _texts_after_framing(pops))
+    fanned = fan_out_populations(events, pops, bucket_ms).selectExpr(
+        *map(quote_ident, columns), "__pop", "__label", "__part", "__home", *frames.arguments())
+    dealt = split_by_bucket(fanned, ["__pop", "__label"], n1, T, ID, held=held)
+    slots = {use: f"__slot{i}" for i, use in enumerate(measures)}
+    found = _without_copies(dealt).selectExpr("*", *[f"{measures[use]} AS {name}" for use, name in slots.items()])
     return found.where("__home"), pops, slots
 
 
@@ -252,7 +257,8 @@ def _plain_events(events: DataFrame, pops: list[Population], bucket_ms: int, hel
     return found, pops, {("count(1)", ("rows", 1)): "1L", (MEMBERS, ("rows", 1)): f"xxhash64({ID})"}
 
 
-def _rule_results(measured: DataFrame, pops: list[Population], slots: dict[tuple, str], with_detail: bool, with_members: bool) -> DataFrame:
+def _rule_results(measured: DataFrame, pops: list[Population], slots: dict[tuple, str], with_detail: bool, with_members: bool,
+                  fired_only: bool, with_label: bool) -> DataFrame:
     """Each rule in force on the events of its population."""
     branches = []
     for p in pops:
@@ -261,12 +267,12 @@ def _rule_results(measured: DataFrame, pops: list[Population], slots: dict[tuple
             bindings = [(n, slots[(r.measures[n], r.frame)]) for n in r.measure_names]
             cond = bind_names(r.condition, bindings)
             detail = render_template_sql(r.detail, bindings) if with_detail else "CAST(NULL AS STRING)"
-            label = r.label_sql() if p.mixed else "__label"
+            label = "CAST(NULL AS STRING)" if not with_label else r.label_sql() if p.mixed else "__label"
             result = (f"named_struct('rule_id', {sql_string(r.rule_id)}, 'version', CAST({r.version} AS BIGINT), "
-                      f"'key_def', {sql_string(r.key_def)}, 'label', {label}, 'cond', {cond}, "
-                      f"'frame_size', {slots[('count(1)', r.frame)]}, 'detail', CASE WHEN {cond} THEN {detail} END"
+                      f"'key_def', {sql_string(r.key_def)}, 'label', {label}, 'cond', {'true' if fired_only else cond}, "
+                      f"'frame_size', {slots[('count(1)', r.frame)]}, 'detail', {detail if fired_only else f'CASE WHEN {cond} THEN {detail} END'}"
                       + (f", 'members', CAST({slots[(MEMBERS, r.frame)]} AS DECIMAL(38,0)))" if with_members else ")"))
-            applies = f"{r.in_force_sql(T)} AND {r.wants_sql() if p.mixed else r.in_scope_sql()}"
+            applies = f"{r.in_force_sql(T)} AND {r.wants_sql() if p.mixed else r.in_scope_sql()}" + (f" AND {cond}" if fired_only else "")
             results.append(f"CASE WHEN {applies} THEN {result} END")
         branches.append(f"WHEN {p.index} THEN array({', '.join(results)})")
     chooser = "CASE __pop " + " ".join(branches) + " END"
@@ -278,14 +284,14 @@ def _rule_results(measured: DataFrame, pops: list[Population], slots: dict[tuple
 def rule_alerts(events: DataFrame, book: RuleBook, bucket_ms: int = DEFAULT_BUCKET_MS,
                 held: list | None = None) -> DataFrame:
     """Every (rule version, event) whose condition holds over the frame, with no suppression."""
-    cand = evaluate_condition_rules(events, book, bucket_ms, held=held)
-    return cand.where("cond").selectExpr(
+    fired = evaluate_condition_rules(events, book, bucket_ms, held=held, fired_only=True)
+    return fired.selectExpr(
         "rule_id", "version", ID, f"{T} AS alert_ms", "label AS key", "frame_size", "detail")
 
 
 def condition_tally(events: DataFrame, book: RuleBook, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Per valid condition rule version: how often its condition was true, false and unknown."""
-    cand = evaluate_condition_rules(events, book, bucket_ms, with_detail=False)
+    cand = evaluate_condition_rules(events, book, bucket_ms, with_detail=False, with_label=False)
     return cand.groupBy("rule_id", "version").agg(
         F.count_if(F.col("cond")).alias("n_true"),
         F.count_if(~F.col("cond")).alias("n_false"),

@@ -30,7 +30,8 @@ class TimeFrames:
     the SQL of its value; then `arguments` are added to the rows, the rows are dealt by `partition`, and
     `with_parts` adds what the values are put together from.  Rows have `__home` (false in the block after
     their own) and `__back`: the start of the frame of a block's own row, the time of any other.
-    Aggregates that cannot be put together from two parts walk their frame event by event.
+    Aggregates that cannot be put together from two parts walk their frame event by event; `walks` tells
+    that some read the events' own columns.
     """
 
     def __init__(self, events: DataFrame, group: str, partition: list[str], t: str, tiebreak: str):
@@ -77,6 +78,20 @@ class TimeFrames:
 
         return replace_aggregates(sql, value)
 
+    def over(self, sql: str, over: str, groups: Iterable[int]) -> str:
+        """SQL of `sql` with its aggregates over the frame of an OVER clause; their arguments become columns of the rows where they can."""
+        def value(name: str, argument: str) -> str:
+            text = argument.strip()
+            if text not in ("*", "1"):
+                if text.lower().startswith(("distinct", "all ")) or self._type(text) is None:
+                    self.walks = True
+                    return f"{name}({argument}) {over}"
+                self.users.setdefault(text, set()).update(groups)
+                text = self._columns()[text]
+            return f"{name}({text}) {over}"
+
+        return replace_aggregates(sql, value)
+
     def in_blocks(self, rows: DataFrame, lengths: dict[int, int | None]) -> DataFrame:
         """Rows in the blocks of their groups' frames, of `lengths` milliseconds; the frame of a group with None is the event alone."""
         alone = [group for group, ms in lengths.items() if ms is None]
