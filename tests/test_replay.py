@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from vigil.operators.sequence import with_running_max_before
 from vigil.streaming.replay import write_ordered_chunks
 
 
@@ -22,3 +23,10 @@ def test_a_chunk_with_few_rows_gets_one_file_like_the_others(spark, tmp_path):
     rows = spark.range(1000).select("id", F.when(F.col("id") == 999, 2).otherwise(1).alias("t"))
     folder, files = write_ordered_chunks(rows, F.col("t"), str(tmp_path), 2, 100)
     assert files == 1 and spark.read.parquet(f"{folder}/*").count() == 1000
+
+
+def test_copies_are_left_out_where_the_order_of_arrival_is_known(spark):
+    rows = spark.createDataFrame([(1, 10, 5), (1, 10, 5), (2, 10, 9), (3, 20, 7), (3, 20, 7), (4, 3_600_001, 1)], "id long, arrived long, ms long")
+    found = with_running_max_before(rows.repartition(3), "arrived", "id", "ms", "before", once=True).orderBy("id").select("id", "before")
+    assert [tuple(row) for row in found.collect()] == [(1, None), (2, 5), (3, 9), (4, 9)]
+    assert with_running_max_before(rows, "arrived", "id", "ms", "before").agg(F.count("*")).first()[0] == 6
